@@ -6,7 +6,8 @@ task holds it too.  The operators here give the same exact answers while every
 task sees a bounded slice:
 
 ``running_totals``
-    Range-partitions rows by (key, order) into chunks of similar size, sums
+    Range-partitions rows by (key, order) into chunks of similar size (the
+    chunked rows are persisted so every branch sees one assignment), sums
     each chunk per key, turns the chunk sums into offsets (a window over at
     most one row per chunk and key), and finishes with a window inside each
     (chunk, key) slice.  Output: the 0-based position of every row within its
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,8 +69,12 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLik
     keys = list(keys)
     order_cols = [_col(c) for c in order]
     n_chunks = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunked = df.repartitionByRange(n_chunks, *[F.col(k) for k in keys], *order_cols).withColumn(
-        "_chunk", F.spark_partition_id()
+    # The chunk id is the physical range partition, so it is materialised once:
+    # two independently planned range exchanges would sample different bounds.
+    chunked = (
+        df.repartitionByRange(n_chunks, *[F.col(k) for k in keys], *order_cols)
+        .withColumn("_chunk", F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
     totals = chunked.groupBy(*keys, "_chunk").agg(
