@@ -159,3 +159,14 @@ def asof_totals(events: DataFrame, probes: DataFrame, keys: Sequence[str], date_
     merged = daily.unionByName(marks)
     ran = running_totals(merged, keys, [date_col, "_kind"], ["n", *values], pos="_p")
     return ran.filter(F.col("_kind") == 0).drop("_p", "_kind", "n", *values)
+
+
+def first_n(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], n: int,
+            rank: str = "rank") -> DataFrame:
+    """The first ``n`` rows of every key in ``order`` with their 1-based ``rank``.
+
+    Built on ``running_totals`` so a key with a very long history is still
+    ranked by many tasks; pass descending columns to keep the latest rows.
+    """
+    ranked = running_totals(df, keys, order, pos="_rank0")
+    return ranked.filter(F.col("_rank0") < n).withColumn(rank, (F.col("_rank0") + 1).cast("int")).drop("_rank0")
