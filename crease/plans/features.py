@@ -177,13 +177,13 @@ def team_venue_from(fm: DataFrame, hist: DataFrame) -> DataFrame:
 def _features_base(t: Tables):
     """Feature matches (cached: every feature branch reads them) and their history totals."""
     fm = scope.feature_matches(t).cache()
-    return fm, history_totals(fm, first_innings_totals(t))
+    return fm, history_totals(fm, first_innings_totals(t)).cache()
 
 
 # --------------------------------------------------------------------------- feature table
 def build_feature_table(t: Tables) -> DataFrame:
     fm, hist = _features_base(t)
-    form = rolling_team_stats(fm)
+    form = rolling_team_stats(fm).cache()
     f1 = form.select("match_id", F.col("team").alias("team_1"), F.col("form_last5").alias("f5_1"),
                      F.col("form_last10").alias("f10_1"), F.col("momentum").alias("m_1"))
     f2 = form.select("match_id", F.col("team").alias("team_2"), F.col("form_last5").alias("f5_2"),
