@@ -6,12 +6,13 @@ task holds it too.  The operators here give the same exact answers while every
 task sees a bounded slice:
 
 ``running_totals``
-    Range-partitions rows by (key, order) into chunks of similar size (the
-    chunked rows are persisted so every branch sees one assignment), sums
-    each chunk per key, turns the chunk sums into offsets (a window over at
-    most one row per chunk and key), and finishes with a window inside each
-    (chunk, key) slice.  Output: the 0-based position of every row within its
-    key and the sums of chosen columns over all earlier rows of the key.
+    Output: the 0-based position of every row within its key and the sums of
+    chosen columns over all earlier rows of the key.  When the largest key
+    group fits one task (a counted, configurable bound) a plain window does
+    it.  Otherwise rows are range-partitioned by (key, order) into chunks of
+    similar size (persisted so every branch sees one assignment); per-chunk
+    sums of each key become offsets through a window over at most one row per
+    (chunk, key); a window inside each (chunk, key) slice adds the rest.
 
 ``trailing_join``
     Given positions, aggregates over the up to ``depth`` rows before (or after)
@@ -56,6 +57,24 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra:
     return joined.drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
+# Session setting: the largest key group (in rows) that one task may order on
+# its own.  Larger groups take the chunked path.  0 forces the chunked path.
+SINGLE_TASK_ROWS_CONF = "spark.crease.sequence.singleTaskRows"
+DEFAULT_SINGLE_TASK_ROWS = 1_000_000
+
+
+def _single_task_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, str(DEFAULT_SINGLE_TASK_ROWS)))
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows in the largest group of ``keys`` (the whole frame when there are none)."""
+    if not keys:
+        return df.count()
+    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
+
+
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
                    values: Sequence[str] = (), pos: str = "pos", suffix: str = "_before",
                    chunks: int | None = None) -> DataFrame:
@@ -65,16 +84,36 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLik
     ``<value><suffix>`` is the sum of ``value`` over the rows of the key that
     come strictly earlier (0 when none; nulls add nothing).  ``order`` must be
     a total order within a key for the result to be deterministic.
+
+    The largest key group is counted first (one aggregate that combines
+    map-side).  When it fits the single-task bound a plain window does the
+    work; otherwise the chunked plan below keeps every task bounded.
     """
     keys = list(keys)
-    order_cols = [_col(c) for c in order]
+    limit = _single_task_limit(df)
+    if limit > 0 and largest_group(df, keys) <= limit:
+        return _running_totals_window(df, keys, [_col(c) for c in order], values, pos, suffix)
+    return _running_totals_chunked(df, keys, [_col(c) for c in order], values, pos, suffix, chunks)
+
+
+def _running_totals_window(df, keys, order_cols, values, pos, suffix):
+    w = (Window.partitionBy(*keys) if keys else Window).orderBy(*order_cols)
+    prev = w.rowsBetween(Window.unboundedPreceding, -1)
+    out = df.withColumn(pos, (F.row_number().over(w) - 1).cast("long"))
+    for v in values:
+        out = out.withColumn(f"{v}{suffix}", F.coalesce(F.sum(v).over(prev), F.lit(0)))
+    return out
+
+
+def _running_totals_chunked(df, keys, order_cols, values, pos, suffix, chunks):
     n_chunks = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The chunk id is the physical range partition, so it is materialised once:
-    # two independently planned range exchanges would sample different bounds.
+    # The chunk id is the physical range partition, so it is materialised once
+    # (on disk): two independently planned range exchanges would sample
+    # different bounds.
     chunked = (
         df.repartitionByRange(n_chunks, *[F.col(k) for k in keys], *order_cols)
         .withColumn("_chunk", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(StorageLevel.DISK_ONLY)
     )
 
     totals = chunked.groupBy(*keys, "_chunk").agg(

@@ -32,3 +32,10 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(autouse=True)
+def _drop_cached_tables(request):
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
