@@ -17,6 +17,7 @@ from crease.operators.sequence import running_totals
 from crease.plans import features, layers, scope
 from crease.plans.venues import equal_width_histogram
 from crease.schemas import BALL_POSITION
+from crease.session import materialize
 from crease.sources.raw import Tables
 
 RAW_TABLES = [
@@ -175,7 +176,7 @@ def profile_features(ft: DataFrame) -> DataFrame:
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per model feature: missing %, distinct values, zero variance, quartiles and IQR outliers."""
-    return profile_features(features.feature_table(spark, folder))
+    return profile_features(materialize(features.feature_table(spark, folder)))
 
 
 def correlations(ft: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -194,12 +195,12 @@ def correlations(ft: DataFrame, names: list[str] | None = None) -> DataFrame:
 
 def corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every ordered pair of model features (one aggregate pass)."""
-    return correlations(features.feature_table(spark, folder))
+    return correlations(materialize(features.feature_table(spark, folder)))
 
 
 def feature_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Thirty-bin histogram and mean of every model feature."""
-    long = features_long(features.feature_table(spark, folder)).filter(F.col("value").isNotNull())
+    long = materialize(features_long(features.feature_table(spark, folder)).filter(F.col("value").isNotNull()))
     h = equal_width_histogram(long, "value", keys=["feature"])
     return h.select("feature", "bin", "bin_lower", "count", "mean")
 

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
+    "spark.sql.maxPlanStringLength": "200000",
 }
 
 
@@ -62,3 +63,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the short-lineage copy.
+
+    Used where one intermediate table feeds many branches of a later plan, so
+    neither its computation nor its plan is repeated in every branch, and a
+    lost executor recomputes from the written copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
