@@ -422,3 +422,51 @@ def feature_sql(tail: str, with_history: bool = True) -> str:
     from crease.plans.scope import SCOPED_TABLES_SQL
 
     return SCOPED_TABLES_SQL + (TEAM_FORM_ROWS_SQL if with_history else "") + tail
+
+
+# Over ranges of the phases scored in the rolling phase features.
+PHASE_POWERPLAY = (0, 5)
+PHASE_DEATH = (15, 19)
+
+
+def phase_rolling_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team per decided match: powerplay and death runs, their means over the team's
+    previous five matches and the days since its previous match."""
+    t = Tables(spark, folder)
+    fm = scope.feature_matches(t)
+    b = scope.balls(t, fm, ["match_id", "over", "batting_team", "runs_total"])
+
+    def in_overs(rng):
+        return F.col("over").between(*rng)
+
+    per_side = b.groupBy("match_id", F.col("batting_team").alias("team")).agg(
+        F.sum(F.when(in_overs(PHASE_POWERPLAY), F.col("runs_total")).otherwise(0)).cast("long").alias("pp_runs"),
+        F.sum(F.when(in_overs(PHASE_DEATH), F.col("runs_total")).otherwise(0)).cast("long").alias("death_runs"))
+    rows = team_rows(fm).join(per_side, ["match_id", "team"], "left").select(
+        "match_id", "team", "match_date", F.coalesce("pp_runs", F.lit(0)).alias("pp_runs"),
+        F.coalesce("death_runs", F.lit(0)).alias("death_runs"))
+    rows = team_positions(rows)
+    d = F.col("_d")
+    stats = trailing_join(rows, rows.select("team", "pos", "pp_runs", "death_runs", "match_date"), ["team"], "pos", 5,
+                          [F.avg("pp_runs").alias("_pp"), F.avg("death_runs").alias("_death"),
+                           F.max(F.when(d == 1, F.col("match_date"))).alias("_prev")])
+    return stats.select("match_id", "team", "pp_runs", "death_runs", F.col("_pp").alias("avg_pp_runs_last5"),
+                        F.col("_death").alias("avg_death_runs_last5"),
+                        F.datediff("match_date", "_prev").alias("days_since_last"))
+
+
+PHASE_ROLLING_FEATURES_SQL = """
+, side AS (
+  SELECT match_id, batting_team AS team, sum(CASE WHEN "over" BETWEEN 0 AND 5 THEN runs_total ELSE 0 END) AS pp,
+    sum(CASE WHEN "over" BETWEEN 15 AND 19 THEN runs_total ELSE 0 END) AS death FROM balls GROUP BY ALL
+), r AS (
+  SELECT f.match_id, f.team, f.match_date, CAST(coalesce(s.pp, 0) AS BIGINT) AS pp_runs,
+    CAST(coalesce(s.death, 0) AS BIGINT) AS death_runs
+  FROM (SELECT match_id, match_date, team_1 AS team FROM fm UNION ALL SELECT match_id, match_date, team_2 FROM fm) f
+  LEFT JOIN side s USING (match_id, team)
+)
+SELECT match_id, team, pp_runs, death_runs, avg(pp_runs) OVER w AS avg_pp_runs_last5,
+  avg(death_runs) OVER w AS avg_death_runs_last5,
+  CAST(match_date - lag(match_date) OVER (PARTITION BY team ORDER BY match_date, match_id) AS INTEGER) AS days_since_last
+FROM r WINDOW w AS (PARTITION BY team ORDER BY match_date, match_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+"""
