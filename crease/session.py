@@ -57,12 +57,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint root for one job's state or tables."""
+    """A fresh, not yet existing path under the checkpoint root for one job's state or tables."""
     root = checkpoint_root(spark)
     if "://" in root:
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}/{name}"
     os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    return os.path.join(tempfile.mkdtemp(prefix=f"{name}-", dir=root), name)
 
 
 def materialize(df):
