@@ -281,7 +281,7 @@ def ball_states(t: Tables, kept: DataFrame, extra: list[str] | None = None) -> D
                          pos="ball_index")
     return ran.select(
         "*",
-        (F.col("runs_total_before") + F.col("runs_total")).cast("long").alias("runs_so_far"),
+        (F.col("runs_total_before") + F.coalesce("runs_total", F.lit(0))).cast("long").alias("runs_so_far"),
         (F.col("wicket_rows_before") + F.col("wicket_rows")).cast("long").alias("wicket_rows_so_far"),
         (F.col("is_wicket_before") + F.col("is_wicket")).cast("long").alias("wicket_balls_so_far"),
         (F.col("is_legal_before") + F.col("is_legal")).cast("long").alias("legal_balls_so_far"),

@@ -268,36 +268,49 @@ def bronze_frames(docs: DataFrame) -> dict[str, DataFrame]:
 def land_documents(spark: SparkSession, files: DataFrame, bronze_dir: str, keep: str = "latest") -> dict:
     """Land documents into the eight bronze tables under ``bronze_dir``, once per match id.
 
-    Match ids already in ``<bronze_dir>/matches`` are skipped, so landing the
-    same files again adds nothing.  Unreadable files go to
-    ``<bronze_dir>/quarantine``.  Returns rows written per table.
+    Match ids already in ``<bronze_dir>/matches`` are skipped, and every table
+    only receives match ids it does not hold yet, so landing the same files
+    again adds nothing, even after a landing that stopped part-way.  The
+    matches table is written last: it marks a match as landed.  Unreadable
+    files go to ``<bronze_dir>/quarantine``.  Returns rows written per table.
     """
-    parsed = parse_files(files).cache()
+    parsed = parse_files(files)
     docs = latest_documents(parsed, keep)
-    bad = quarantine(parsed)
-    try:
-        seen = spark.read.parquet(f"{bronze_dir}/matches").select("match_id")
-        q_seen = spark.read.parquet(f"{bronze_dir}/quarantine").select("file_name", "modified_at")
-    except AnalysisException:
-        seen = q_seen = None  # first landing into this folder
+    seen = _existing(spark, f"{bronze_dir}/matches", ["match_id"])
     if seen is not None:
         docs = docs.join(seen, "match_id", "left_anti")
-        bad = bad.join(q_seen, ["file_name", "modified_at"], "left_anti")
     docs = docs.cache()
+    frames = bronze_frames(docs)
     written = {}
-    for name, df in bronze_frames(docs).items():
+    for name in [n for n in BRONZE_TABLES if n != "matches"] + ["matches"]:
+        df = frames[name]
+        held = _existing(spark, f"{bronze_dir}/{name}", ["match_id"])
+        if held is not None:
+            df = df.join(held, "match_id", "left_anti")
         df = df.cache()
         written[name] = df.count()
         df.write.mode("append").parquet(f"{bronze_dir}/{name}")
         df.unpersist()
+    bad = quarantine(parsed)
+    held = _existing(spark, f"{bronze_dir}/quarantine", ["file_name", "modified_at"])
+    if held is not None:
+        bad = bad.join(held, ["file_name", "modified_at"], "left_anti")
     bad = bad.cache()
     written["quarantine"] = bad.count()
     bad.write.mode("append").parquet(f"{bronze_dir}/quarantine")
+    bad.unpersist()
     docs.unpersist()
-    parsed.unpersist()
     return written
 
 
+def _existing(spark: SparkSession, path: str, cols: list[str]) -> DataFrame | None:
+    """Distinct ``cols`` of a landed table, or None before its first landing."""
+    try:
+        return spark.read.parquet(path).select(*cols).distinct()
+    except AnalysisException:
+        return None  # not landed yet
+
+
 def bronze_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """(table_name, rows) of the eight bronze tables and the quarantine table."""
     parts = [spark.read.parquet(f"{bronze_dir}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(

@@ -46,7 +46,15 @@ def _rows(df: pd.DataFrame, cols):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else str(v)) for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, round(float(v), 6), ""))
+        else:
+            out.append((2, 0.0, str(v)))
+    return tuple(out)
 
 
 def _same(a, b, tol):
