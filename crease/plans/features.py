@@ -270,10 +270,17 @@ def build_serving_features(t: Tables, requests: DataFrame) -> DataFrame:
     probes = req.select(F.col("team_1").alias("team"), "match_date").unionByName(
         req.select(F.col("team_2").alias("team"), "match_date"))
     k = asof_totals(rows, probes, ["team"], "match_date").withColumnRenamed("n_before", "pos")
+    d = F.col("_d")
     form = trailing_join(
-        k, rows.select("team", "pos", "win"), ["team"], "pos", 5,
-        [F.sum("win").alias("_w"), F.count(F.lit(1)).alias("_c")],
-    ).select("team", "match_date", F.coalesce(F.col("_w") / F.col("_c"), F.lit(DEFAULT_RATE)).alias("form"))
+        k, rows.select("team", "pos", "win"), ["team"], "pos", 10,
+        [F.sum(F.when(d <= 5, F.col("win"))).alias("_w5"), F.count(F.when(d <= 5, F.lit(1))).alias("_c5"),
+         F.sum("win").alias("_w10"), F.count(F.lit(1)).alias("_c10"),
+         F.sum(F.when(d <= 5, (F.lit(6) - d) * F.col("win"))).alias("_wm")],
+    ).select(
+        "team", "match_date",
+        F.coalesce(F.col("_w5") / F.col("_c5"), F.lit(DEFAULT_RATE)).alias("form"),
+        F.coalesce(F.col("_w10") / F.col("_c10"), F.lit(DEFAULT_RATE)).alias("form10"),
+        F.when(F.col("_c5") == 5, F.col("_wm") / F.lit(15.0)).otherwise(F.lit(DEFAULT_RATE)).alias("mom"))
 
     pair = _pair_events(fm)
     preq = req.select("*", F.least("team_1", "team_2").alias("pair_a"), F.greatest("team_1", "team_2").alias("pair_b"))
@@ -290,8 +297,10 @@ def build_serving_features(t: Tables, requests: DataFrame) -> DataFrame:
         "team", "venue", "match_date",
         F.when(F.col("n_before") > 0, F.col("win_before") / F.col("n_before")).alias("tv_rate"))
 
-    f1 = form.select(F.col("team").alias("team_1"), "match_date", F.col("form").alias("form_1"))
-    f2 = form.select(F.col("team").alias("team_2"), "match_date", F.col("form").alias("form_2"))
+    f1 = form.select(F.col("team").alias("team_1"), "match_date", F.col("form").alias("form_1"),
+                     F.col("form10").alias("form10_1"), F.col("mom").alias("mom_1"))
+    f2 = form.select(F.col("team").alias("team_2"), "match_date", F.col("form").alias("form_2"),
+                     F.col("form10").alias("form10_2"), F.col("mom").alias("mom_2"))
     tv1 = tv.select(F.col("team").alias("team_1"), "venue", "match_date", F.col("tv_rate").alias("tv_1"))
     tv2 = tv.select(F.col("team").alias("team_2"), "venue", "match_date", F.col("tv_rate").alias("tv_2"))
     out = (
@@ -312,6 +321,9 @@ def build_serving_features(t: Tables, requests: DataFrame) -> DataFrame:
         F.when(F.col("n_before_vh") > 0, F.col("chase_won_before") / F.col("n_before_vh"))
         .otherwise(F.lit(DEFAULT_RATE)).alias("venue_chase_success_rate"),
         (F.coalesce("tv_1", F.lit(DEFAULT_RATE)) - F.coalesce("tv_2", F.lit(DEFAULT_RATE))).alias("venue_win_rate_diff"),
+        (F.coalesce("form10_1", F.lit(DEFAULT_RATE)) - F.coalesce("form10_2", F.lit(DEFAULT_RATE))).alias(
+            "form_last10_diff"),
+        (F.coalesce("mom_1", F.lit(DEFAULT_RATE)) - F.coalesce("mom_2", F.lit(DEFAULT_RATE))).alias("momentum_diff"),
     )
 
 
@@ -322,7 +334,9 @@ def serving_features(spark: SparkSession, folder: str) -> DataFrame:
         F.col("prediction_id").alias("request_id"), "team_1", "team_2", "venue",
         F.to_date("predicted_at").alias("as_of_date"),
     )
-    return build_serving_features(t, req).withColumnRenamed("request_id", "prediction_id")
+    return build_serving_features(t, req).select(
+        F.col("request_id").alias("prediction_id"), "form_last5_diff", "h2h_rate", "venue_avg_1st_inns_runs",
+        "venue_chase_success_rate", "venue_win_rate_diff")
 
 
 def cv_fold_assignment(fm: DataFrame, folds: int = 5) -> DataFrame:

@@ -39,3 +39,8 @@ def _drop_cached_tables(request):
     yield
     if "spark" in request.fixturenames:
         request.getfixturevalue("spark").catalog.clearCache()
+
+
+@pytest.fixture(scope="session")
+def sf01(data_root):
+    return os.path.join(data_root, "sf0.1")
