@@ -85,12 +85,15 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLik
     come strictly earlier (0 when none; nulls add nothing).  ``order`` must be
     a total order within a key for the result to be deterministic.
 
-    The largest key group is counted first (one aggregate that combines
-    map-side).  When it fits the single-task bound a plain window does the
-    work; otherwise the chunked plan below keeps every task bounded.
+    The input is stored once (on disk) and its largest key group counted (one
+    aggregate that combines map-side).  When that group fits the single-task
+    bound a plain window does the work; otherwise the chunked plan keeps every
+    task bounded.
     """
     keys = list(keys)
     limit = _single_task_limit(df)
+    # the size check and the pass that follows read one stored copy of the input
+    df = df.persist(StorageLevel.DISK_ONLY)
     if limit > 0 and largest_group(df, keys) <= limit:
         return _running_totals_window(df, keys, [_col(c) for c in order], values, pos, suffix)
     return _running_totals_chunked(df, keys, [_col(c) for c in order], values, pos, suffix, chunks)

@@ -103,11 +103,8 @@ def first_innings_totals(t: Tables) -> DataFrame:
     )
 
 
-def history_totals(fm: DataFrame, first_innings: DataFrame) -> DataFrame:
-    """Earlier-date totals of the three history keys in one ordered pass.
-
-    Event rows of three kinds share one key layout (kind, k1, k2) and three
-    value slots, so a single ``before_date_totals`` call serves them all:
+def history_events(fm: DataFrame, first_innings: DataFrame) -> DataFrame:
+    """History events of three kinds in one key layout (kind, k1, k2) with three value slots.
 
     * ``pair``  (team a, team b): meetings, wins of a, wins of b;
     * ``venue`` (venue, ''): matches, chases won, first-innings runs, matches with a total;
@@ -124,7 +121,12 @@ def history_totals(fm: DataFrame, first_innings: DataFrame) -> DataFrame:
     tv = team_rows(fm).filter(F.col("venue").isNotNull()).select(
         F.lit("tv").alias("kind"), F.col("team").alias("k1"), F.col("venue").alias("k2"), "match_date",
         F.col("win").cast("double").alias("v1"), F.lit(0.0).alias("v2"), F.lit(0.0).alias("v3"))
-    return before_date_totals(pair.unionByName(ven).unionByName(tv), ["kind", "k1", "k2"], "match_date",
+    return pair.unionByName(ven).unionByName(tv)
+
+
+def history_totals(fm: DataFrame, first_innings: DataFrame) -> DataFrame:
+    """Earlier-date totals of the three history keys in one ordered pass."""
+    return before_date_totals(history_events(fm, first_innings), ["kind", "k1", "k2"], "match_date",
                               ["v1", "v2", "v3"])
 
 
@@ -262,7 +264,7 @@ def build_serving_features(t: Tables, requests: DataFrame) -> DataFrame:
     Only feature matches dated strictly before ``as_of_date`` count, with the
     same definitions as the training features.
     """
-    fm = scope.feature_matches(t)
+    fm = scope.feature_matches(t).cache()
     req = requests.withColumnRenamed("as_of_date", "match_date")
 
     # form over the last five matches before the date, per side
@@ -282,20 +284,31 @@ def build_serving_features(t: Tables, requests: DataFrame) -> DataFrame:
         F.coalesce(F.col("_w10") / F.col("_c10"), F.lit(DEFAULT_RATE)).alias("form10"),
         F.when(F.col("_c5") == 5, F.col("_wm") / F.lit(15.0)).otherwise(F.lit(DEFAULT_RATE)).alias("mom"))
 
-    pair = _pair_events(fm)
     preq = req.select("*", F.least("team_1", "team_2").alias("pair_a"), F.greatest("team_1", "team_2").alias("pair_b"))
-    ph = asof_totals(pair, preq, ["pair_a", "pair_b"], "match_date", ["wins_a", "wins_b"])
-
-    ven = _venue_events(fm, first_innings_totals(t)).filter(F.col("venue").isNotNull())
-    vh = asof_totals(ven, req, ["venue"], "match_date", ["chase_won", "first_total", "has_total"]).withColumnRenamed(
-        "n_before", "n_before_vh")
-
-    tv_rows = team_rows(fm).filter(F.col("venue").isNotNull())
-    tv_probes = req.select(F.col("team_1").alias("team"), "venue", "match_date").unionByName(
-        req.select(F.col("team_2").alias("team"), "venue", "match_date"))
-    tv = asof_totals(tv_rows, tv_probes, ["team", "venue"], "match_date", ["win"]).select(
-        "team", "venue", "match_date",
-        F.when(F.col("n_before") > 0, F.col("win_before") / F.col("n_before")).alias("tv_rate"))
+    # every history lookup of every request in one as-of pass over the keyed events
+    probes = (
+        preq.select(F.lit("pair").alias("kind"), F.col("pair_a").alias("k1"), F.col("pair_b").alias("k2"), "match_date")
+        .unionByName(req.select(F.lit("venue").alias("kind"), F.col("venue").alias("k1"), F.lit("").alias("k2"),
+                                "match_date"))
+        .unionByName(req.select(F.lit("tv").alias("kind"), F.col("team_1").alias("k1"), F.col("venue").alias("k2"),
+                                "match_date"))
+        .unionByName(req.select(F.lit("tv").alias("kind"), F.col("team_2").alias("k1"), F.col("venue").alias("k2"),
+                                "match_date"))
+        .filter(F.col("k1").isNotNull() & F.col("k2").isNotNull())
+    )
+    hist = asof_totals(history_events(fm, first_innings_totals(t)), probes, ["kind", "k1", "k2"], "match_date",
+                       ["v1", "v2", "v3"]).cache()
+    ph = _history_of(hist, "pair").select(F.col("k1").alias("pair_a"), F.col("k2").alias("pair_b"), "match_date",
+                                          "n_before", F.col("v1_before").alias("wins_a_before"),
+                                          F.col("v2_before").alias("wins_b_before"))
+    vh = _history_of(hist, "venue").select(F.col("k1").alias("venue"), "match_date",
+                                           F.col("n_before").alias("n_before_vh"),
+                                           F.col("v1_before").alias("chase_won_before"),
+                                           F.col("v2_before").alias("first_total_before"),
+                                           F.col("v3_before").alias("has_total_before"))
+    tv = _history_of(hist, "tv").select(
+        F.col("k1").alias("team"), F.col("k2").alias("venue"), "match_date",
+        F.when(F.col("n_before") > 0, F.col("v1_before") / F.col("n_before")).alias("tv_rate"))
 
     f1 = form.select(F.col("team").alias("team_1"), "match_date", F.col("form").alias("form_1"),
                      F.col("form10").alias("form10_1"), F.col("mom").alias("mom_1"))
@@ -484,3 +497,31 @@ SELECT match_id, team, pp_runs, death_runs, avg(pp_runs) OVER w AS avg_pp_runs_l
   CAST(match_date - lag(match_date) OVER (PARTITION BY team ORDER BY match_date, match_id) AS INTEGER) AS days_since_last
 FROM r WINDOW w AS (PARTITION BY team ORDER BY match_date, match_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
 """
+
+
+SERVING_FEATURES_SQL = """
+, req AS (SELECT prediction_id, team_1, team_2, venue, CAST(predicted_at AS DATE) AS d FROM predictions),
+frm AS (
+  SELECT r.prediction_id,
+    coalesce((SELECT avg(win) FROM (SELECT win FROM tr WHERE tr.team = r.team_1 AND tr.match_date < r.d
+                                    ORDER BY match_date DESC, match_id DESC LIMIT 5)), 0.5) AS f1,
+    coalesce((SELECT avg(win) FROM (SELECT win FROM tr WHERE tr.team = r.team_2 AND tr.match_date < r.d
+                                    ORDER BY match_date DESC, match_id DESC LIMIT 5)), 0.5) AS f2
+  FROM req r
+)
+SELECT r.prediction_id, f.f1 - f.f2 AS form_last5_diff,
+  coalesce((SELECT avg(CASE WHEN p.winner = r.team_1 THEN 1.0 ELSE 0.0 END) FROM fm p
+            WHERE least(p.team_1, p.team_2) = least(r.team_1, r.team_2)
+              AND greatest(p.team_1, p.team_2) = greatest(r.team_1, r.team_2) AND p.match_date < r.d), 0.5) AS h2h_rate,
+  coalesce((SELECT avg(fi.first_total) FROM fm p JOIN fi ON fi.match_id = p.match_id
+            WHERE p.venue = r.venue AND p.match_date < r.d), 150.0) AS venue_avg_1st_inns_runs,
+  coalesce((SELECT avg(CASE WHEN (p.toss_decision = 'bat' AND p.team_1_win = 0)
+                            OR (p.toss_decision = 'field' AND p.team_1_win = 1) THEN 1.0 ELSE 0.0 END)
+            FROM fm p WHERE p.venue = r.venue AND p.match_date < r.d), 0.5) AS venue_chase_success_rate,
+  coalesce((SELECT avg(CASE WHEN p.winner = r.team_1 THEN 1.0 ELSE 0.0 END) FROM fm p
+            WHERE p.venue = r.venue AND p.match_date < r.d AND r.team_1 IN (p.team_1, p.team_2)), 0.5)
+  - coalesce((SELECT avg(CASE WHEN p.winner = r.team_2 THEN 1.0 ELSE 0.0 END) FROM fm p
+            WHERE p.venue = r.venue AND p.match_date < r.d AND r.team_2 IN (p.team_1, p.team_2)), 0.5)
+    AS venue_win_rate_diff
+FROM req r JOIN frm f USING (prediction_id)
+"""
