@@ -41,7 +41,9 @@ def latest_revision(matches: DataFrame) -> DataFrame:
 def kept_matches(t: Tables, scope: dict | None = None) -> DataFrame:
     """Silver matches: latest revision, in scope, canonical names."""
     scope = SCOPE if scope is None else scope
-    latest = latest_revision(t.matches)
+    # only the columns used here enter the per-match struct, so the scan reads no others
+    needed = list(dict.fromkeys(["match_id", "revision", *scope, *MATCH_COLUMNS]))
+    latest = latest_revision(t.matches.select(*needed))
     cond = F.lit(True)
     for col, value in scope.items():
         cond = cond & (F.col(col) == F.lit(value))
