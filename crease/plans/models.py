@@ -146,9 +146,22 @@ def train_and_select(spark: SparkSession, folder: str, out_dir: str) -> dict:
     return {"data": data, "oof": oof, "table": table, "champion": champion, "model": model}
 
 
+# One training per session and input folder: the jobs below that need the
+# champion (scoring, calibration, importances) reuse it instead of retraining.
+_TRAINED: dict = {}
+
+
+def trained_champion(spark: SparkSession, folder: str) -> dict:
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _TRAINED:
+        out_dir = work_dir(spark, "win-model")
+        _TRAINED[key] = dict(train_and_select(spark, folder, out_dir), out_dir=out_dir)
+    return _TRAINED[key]
+
+
 def train_win_model(spark: SparkSession, folder: str) -> DataFrame:
     """Walk-forward comparison of the candidates; the champion is refitted and saved."""
-    res = train_and_select(spark, folder, work_dir(spark, "win-model"))
+    res = trained_champion(spark, folder)
     return res["table"].select("model", "log_loss", "log_loss_std", "roc_auc", "accuracy", "f1", "brier",
                                "is_champion")
 
@@ -181,9 +194,8 @@ def score_with(model: PipelineModel, t: Tables, log_path: str | None = None,
 
 def score_fixtures(spark: SparkSession, folder: str) -> DataFrame:
     """Score every logged fixture with the champion; scores are appended to a prediction log."""
-    out_dir = work_dir(spark, "win-model")
-    res = train_and_select(spark, folder, out_dir)
-    return score_with(res["model"], Tables(spark, folder), f"{out_dir}/prediction_log", res["champion"])
+    res = trained_champion(spark, folder)
+    return score_with(res["model"], Tables(spark, folder), f"{res['out_dir']}/prediction_log", res["champion"])
 
 
 def calibrate(oof_champion: DataFrame) -> DataFrame:
@@ -195,7 +207,7 @@ def calibrate(oof_champion: DataFrame) -> DataFrame:
 
 def calibrate_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Isotonic calibration of the champion's out-of-fold probabilities."""
-    res = train_and_select(spark, folder, work_dir(spark, "win-model"))
+    res = trained_champion(spark, folder)
     oof = res["oof"].filter(F.col("model") == res["champion"]).select(
         "match_id", F.col("prob").alias("raw_prob"), F.col("label").cast("double").alias("label"))
     return calibrate(oof)
@@ -210,7 +222,7 @@ def importances(model: PipelineModel) -> list[float]:
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Features of the champion ranked by importance (|coefficient| or impurity importance)."""
-    res = train_and_select(spark, folder, work_dir(spark, "win-model"))
+    res = trained_champion(spark, folder)
     rows = list(zip(FEATURES, importances(res["model"])))
     df = spark.createDataFrame(rows, "feature string, importance double")
     return df.withColumn("rank", F.row_number().over(
