@@ -286,3 +286,23 @@ def expected_total_model(spark: SparkSession, folder: str, train_share: float =
     return pred.agg(F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(err)).alias("mae"),
                     F.sqrt(F.avg(err * err)).alias("rmse"),
                     F.avg(F.abs(F.lit(mean_total) - F.col("label"))).alias("baseline_mae"))
+
+
+def symmetry_check(model: PipelineModel, t: Tables) -> DataFrame:
+    """Score each logged fixture as given and with the teams swapped (toss_bat 0 both ways)."""
+    fwd = fixture_features(t)
+    swapped_req = t.predictions.select(F.col("prediction_id").alias("request_id"), F.col("team_2").alias("team_1"),
+                                       F.col("team_1").alias("team_2"), "venue",
+                                       F.to_date("predicted_at").alias("as_of_date"))
+    s = features.build_serving_features(t, swapped_req)
+    rev = s.select(F.col("request_id").alias("prediction_id"), F.lit(0).alias("toss_bat"), "venue_avg_1st_inns_runs",
+                   "venue_chase_success_rate", (F.col("h2h_rate") - 0.5).alias("h2h_advantage"), "form_last5_diff",
+                   "form_last10_diff", "momentum_diff", "venue_win_rate_diff")
+    p_ab = positive_probability(model.transform(fwd)).select("prediction_id", F.col("prob").alias("p_ab"))
+    p_ba = positive_probability(model.transform(rev)).select("prediction_id", F.col("prob").alias("p_ba"))
+    return p_ab.join(p_ba, "prediction_id").withColumn("asymmetry", F.abs(F.col("p_ab") + F.col("p_ba") - 1.0))
+
+
+def symmetry_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged fixture: the champion's probability both ways round and |p(a,b) + p(b,a) - 1|."""
+    return symmetry_check(trained_champion(spark, folder)["model"], Tables(spark, folder))

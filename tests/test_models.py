@@ -62,3 +62,11 @@ def test_fixture_scores(spark, sf01, trained):
     out = models.score_with(trained["model"], Tables(spark, sf01)).toPandas()
     assert out.prob_team_1.between(0, 1).all()
     assert ((out.prob_team_1 + out.prob_team_2) - 1).abs().max() < 1e-12
+
+
+def test_swapping_teams_mirrors_features(spark, sf01, trained):
+    from crease.sources.raw import Tables
+
+    out = models.symmetry_check(trained["model"], Tables(spark, sf01)).toPandas()
+    assert len(out) > 0 and out.asymmetry.between(0, 1).all()
+    assert out.p_ab.between(0, 1).all() and out.p_ba.between(0, 1).all()
