@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontaminate, line_dedup, packing, quality_rules, simhash
+from crease.llm import (decontaminate, language_id, line_dedup, packing, quality_classifier, quality_rules, simhash,
+                        token_counts, url_filter)
 from crease.llm.common import read_table
 
 
@@ -40,3 +41,32 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in training sequences of 2,048 words."""
     return packing.pack_documents(packing.packing_input(read_table(spark, folder, "documents")))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which page URLs are blocked, by rule or, where none fits, by trees trained on hosts with telling names."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    model = url_filter.fit(url_filter.seed_labels(pages))
+    return url_filter.judge(pages, model).select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, learned from overlapping rough labellers."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scorer = quality_classifier.fit(docs, read_table(spark, folder, "labels"))
+    return quality_classifier.classify(docs, scorer).select("doc_id", "score", "kept")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of them, by id, is never learned from."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.fit(docs.where(~held_out).select("doc_id", "text", "lang"))
+    return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, and whether it is longer than a context of 512."""
+    counted = token_counts.count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
