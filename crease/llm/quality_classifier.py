@@ -22,28 +22,35 @@ from crease.llm.quality_rules import features, flagged_starts, labelled_texts, w
 
 GOOD, BAD, NONE = 0, 1, 2
 BUCKET_BITS = 18
+# Expected shares of good, bad and no votes on good and on bad documents, before any vote is seen.
+EXPECTED = np.array([[0.100, 0.002, 0.898], [0.002, 0.250, 0.748]])
 _NOT_LETTER = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 
 def labellers(review: Column) -> dict[str, Column]:
-    """The votes, from the counts of a document; ``review`` is a person's verdict where there is one."""
+    """The votes, from the counts of a document; ``review`` is a person's verdict where there is one.
+
+    The other labellers only object: a text without many signs is not good for that.
+    """
     x = features()
-    vote = lambda bad, good: F.when(bad, BAD).when(good, GOOD).otherwise(NONE)
+    objects = lambda bad: F.when(bad, BAD).otherwise(NONE)
     return {
-        "signs": vote(x["symbol_share"] > 0.05, x["symbol_share"] < 0.01),
-        "capitals": vote(x["upper_share"] > 0.4, x["upper_share"] < 0.1),
-        "repetition": vote(x["repeat_share"] > 0.4, x["repeat_share"] < 0.1),
-        "length": vote(F.col("n_words") < 10, F.col("n_words") >= 50),
-        "abuse": vote(F.col("n_flagged") >= 2, F.lit(False)),
+        "signs": objects(x["symbol_share"] > 0.03),
+        "capitals": objects(x["upper_share"] > 0.4),
+        "repetition": objects(x["repeat_share"] > 0.4),
+        "length": objects(F.col("n_words") < 10),
+        "abuse": objects(F.col("n_flagged") >= 1),
         "review": F.coalesce(review, F.lit(NONE)),
     }
 
 
-def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def estimate(patterns: np.ndarray, counts: np.ndarray, belief: float = 0.1, rounds: int = 100) -> np.ndarray:
     """The probability that each vote pattern is a bad document.
 
     ``patterns`` has a row per pattern and a column per labeller; ``counts``
-    says how many documents show each.  It starts from any bad vote making a
+    says how many documents show each.  ``EXPECTED`` counts like votes on a
+    share ``belief`` of the documents, so that a labeller whom no other
+    overlaps is still believed.  It starts from any bad vote making a
     document likely bad, and ends when the posteriors settle.
     """
     posterior = np.where((patterns == BAD).any(1), 0.8, 0.1)
@@ -52,7 +59,7 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.
         for kind, weight in enumerate((counts * (1 - posterior), counts * posterior)):
             odds[kind] = np.log((weight.sum() + 1) / (counts.sum() + 2))
             for votes in patterns.T:
-                cast = np.bincount(votes, weight, 3) + 0.5
+                cast = np.bincount(votes, weight, 3) + 0.5 + belief * counts.sum() * EXPECTED[kind]
                 odds[kind] += np.log(cast / cast.sum())[votes]
         latest = 1 / (1 + np.exp(np.clip(odds[0] - odds[1], -30, 30)))
         if np.abs(latest - posterior).max() < 1e-6:
@@ -81,7 +88,7 @@ def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return ids, values
 
 
-def train_scorer(texts: list[bytes], bad: np.ndarray, epochs: int = 6, rate: float = 0.5) -> np.ndarray:
+def train_scorer(texts: list[bytes], bad: np.ndarray, epochs: int = 8, rate: float = 0.5) -> np.ndarray:
     """Logistic regression with soft labels, by stochastic gradient descent with a step per weight."""
     rows = [hashed_features(text) for text in texts]
     weights, seen = np.zeros(1 << BUCKET_BITS), np.full(1 << BUCKET_BITS, 1e-3)

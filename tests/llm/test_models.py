@@ -94,7 +94,7 @@ def test_expectation_maximisation_finds_who_is_right():
     bad = rng.random(20_000) < 0.3
     votes = np.stack([np.where(rng.random(len(bad)) < right, bad, ~bad).astype(int) for right in (0.95, 0.9, 0.6, 0.55)], 1)
     patterns, index, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
-    posterior = quality_classifier.estimate(patterns, counts)[index.ravel()]
+    posterior = quality_classifier.estimate(patterns, counts, belief=0.0)[index.ravel()]
     majority = votes.sum(1) >= 2
     assert ((posterior > 0.5) == bad).mean() > max(0.93, (majority == bad).mean())
 
