@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import (decontaminate, language_id, line_dedup, packing, quality_classifier, quality_rules, simhash,
-                        token_counts, url_filter)
+from crease.llm import (decontaminate, language_id, line_dedup, packing, quality_classifier, quality_rules, repeats,
+                        simhash, token_counts, url_filter)
 from crease.llm.common import read_table
 
 
@@ -70,3 +70,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens each document has, and whether it is longer than a context of 512."""
     counted = token_counts.count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier documents already hold, and a digest of what is left."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("remaining", 256).alias("kept_sha256"))

@@ -39,7 +39,7 @@ def labellers(review: Column) -> dict[str, Column]:
         "capitals": objects(x["upper_share"] > 0.4),
         "repetition": objects(x["repeat_share"] > 0.4),
         "length": objects(F.col("n_words") < 10),
-        "abuse": objects(F.col("n_flagged") >= 1),
+        "abuse": objects(F.col("n_flagged") >= 2),
         "review": F.coalesce(review, F.lit(NONE)),
     }
 
@@ -71,12 +71,13 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, belief: float = 0.1, roun
 def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets of a text and their values.
 
-    One bucket per distinct word and, for the form of the text, per share of words in
+    One bucket per distinct word and start of a longer word and, for the form of the text, per share of words in
     capitals, of words ending in two signs, and of words already seen.
     """
     words = text.split()
     distinct = set(words)
     letters = set(text.lower().translate(_NOT_LETTER).split())
+    letters |= {b"^" + word[:7] for word in letters if len(word) > 7}
     n = max(len(distinct), 1)
     signs = sum(len(word) > 2 and not word[-2:].isalnum() and word[-1] < 128 and word[-2] < 128 for word in distinct)
     shares = {b" capitals": sum(map(bytes.isupper, distinct)) / n, b" signs": signs / n,
@@ -124,7 +125,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 5000, text_bytes: int
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).groupBy(
         F.col("doc_id").alias("_id")).agg(F.max(((F.col("quality") == 0) | (F.coalesce("toxic", F.lit(0)) == 1))
                                                 .cast("int")).alias("_review"))
-    flagged = flagged_starts(staged(labelled_texts(docs, labels, sample), "reviewed"))
+    flagged = flagged_starts(staged(labelled_texts(docs, labels, 2 * sample), "reviewed"))
     counted = with_counts(docs.select("doc_id", "text"), flagged).drop("text")
     votes = labellers(F.col("_review"))
     voted = staged(counted.join(known, F.col("doc_id") == F.col("_id"), "left").select(
