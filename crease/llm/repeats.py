@@ -25,8 +25,9 @@ from crease.llm.common import complete_groups
 
 SEED = 24  # bytes hashed together
 LONGEST_RUN = 64  # windows
+SPAN = 1 << 16  # more than the length of any run
 FILTER_BITS = 44  # of a key, kept while looking for documents that share it
-_A = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = [np.uint64(pow(0x9E3779B97F4A7C15, 1 << step, 1 << 64)) for step in range(4)]
 _BYTE_HASHES = np.random.default_rng(1).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -34,11 +35,9 @@ def window_keys(text: bytes, window: int) -> np.ndarray:
     """For every window of a text the smallest hash among its inner strings of ``SEED`` bytes."""
     if len(text) < window:
         return np.empty(0, np.uint64)
-    powers, hashes, size = _A, [_BYTE_HASHES[np.frombuffer(text, np.uint8)]], 1
-    while size < 16:  # hashes of 2, 4, 8 and 16 bytes
-        last = hashes[-1]
-        hashes.append(last[:-size] * powers + last[size:])
-        powers, size = powers * powers, 2 * size
+    hashes = [_BYTE_HASHES[np.frombuffer(text, np.uint8)]]
+    for step, power in enumerate(_POWERS):  # hashes of 2, 4, 8 and 16 bytes
+        hashes.append(hashes[-1][:-1 << step] * power + hashes[-1][1 << step:])
     grams = hashes[4][:-8] * np.uint64(0xC2B2AE3D27D4EB4F) + hashes[3][16:]
     grams ^= grams >> np.uint64(29)
     grams *= np.uint64(0xBF58476D1CE4E5B9)
@@ -128,8 +127,19 @@ def _text_id(text: bytes) -> int:
     return xxhash.xxh32_intdigest(text)
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """(doc, spans): per document the stretches [start, end) of bytes that smaller documents hold, not merged."""
+def whole_copies(texts: DataFrame, window: int) -> DataFrame:
+    """(copy, digests): documents whose whole text, of at least ``window`` bytes, a smaller document has too."""
+    hashed = texts.where(F.length("text") >= window).select("doc_id", F.md5("text").alias("digest"))
+    first = hashed.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    return (hashed.join(first, "digest").where(F.col("doc_id") > F.col("first")).groupBy(F.col("doc_id").alias("copy"))
+            .agg(F.collect_set("digest").alias("digests")))
+
+
+def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+    """(doc, spans): per document the stretches of bytes that smaller documents hold, not merged.
+
+    A span is (text_id, place) with place = start * SPAN + length.
+    """
     def document_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
@@ -148,19 +158,19 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
                         "run": [text[a:b + window - 1] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]})
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns, out = ["doc", "text_id", "start", "end"], []
+        columns, out = ["doc", "text_id", "place"], []
         for group in complete_groups(batches, ["key"]):
             if group["doc"][0] != group["doc"][-1]:
-                out += earlier_spans(zip(group["run"], *(group[c].tolist() for c in columns[:3])), window)
+                found = earlier_spans(zip(group["run"], *(group[c].tolist() for c in ("doc", "text_id", "start"))), window)
+                out += [(doc, text_id, start * SPAN + end - start) for doc, text_id, start, end in found]
             if len(out) > 50_000:
                 yield pd.DataFrame(out, columns=columns)
                 out = []
         yield pd.DataFrame(out, columns=columns, dtype="int64")
 
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary").alias("text"))
     same_key = Window.partitionBy("key")
     shared = (
-        texts.where(F.length("text") >= window).mapInPandas(document_keys, "key long, doc long")
+        texts.mapInPandas(document_keys, "key long, doc long")
         .withColumn("shared", F.min("doc").over(same_key) < F.max("doc").over(same_key)).where("shared")
         .groupBy("doc").agg(F.collect_set("key").alias("keys"))
     )
@@ -168,8 +178,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         shared_runs, "key long, doc long, text_id long, start long, run binary")
     return (
         found.repartition("key").sortWithinPartitions("key", "doc")
-        .mapInPandas(settle, "doc long, text_id long, start long, end long")
-        .groupBy("doc").agg(F.collect_list(F.struct("text_id", "start", "end")).alias("spans"))
+        .mapInPandas(settle, "doc long, text_id long, place long")
+        .repartition("doc").groupBy("doc").agg(F.collect_list(F.struct("text_id", "place")).alias("spans"))
     )
 
 
@@ -188,7 +198,7 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tupl
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """doc_id, ``n_bytes``, the ``remaining`` bytes and the removed ``spans`` of each document, one row per input row.
 
-    Every byte inside a string of ``window`` (32 or more) bytes that also
+    Every byte inside a string of ``window`` (32 to 60,000) bytes that also
     starts in a document with a smaller doc_id is removed; strings are judged
     on the input, never across documents.  A null text is empty.  Rows with
     the same id are no repeats of each other, and a row without an id takes
@@ -197,15 +207,27 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, spans in zip(batch["id"], batch["text"], batch["spans"]):
-                own = _text_id(text) if spans is not None else None
-                rest, merged = without(text, [(s["start"], s["end"]) for s in spans if s["text_id"] == own]
-                                       if spans is not None else [])
+            for doc, text, copied, spans in zip(batch["id"], batch["text"], batch["copied"], batch["spans"]):
+                found = [(0, len(text))] if copied else []
+                if spans is not None and not copied:
+                    own = _text_id(text)
+                    places = [divmod(span["place"], SPAN) for span in spans if span["text_id"] == own]
+                    found = [(start, start + length) for start, length in places]
+                rest, merged = without(text, found)
                 rows.append((doc, len(text), rest, [{"start": a, "end": b} for a, b in merged]))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "remaining", "spans"])
 
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    joined = texts.join(repeated_spans(texts, window).hint("shuffle_hash"), F.col("doc_id") == F.col("doc"), "left")
-    return joined.select(F.col("doc_id").cast("string").alias("id"), "text", "spans").mapInPandas(
+    # All joins are on doc_id and hash the narrow side, so the texts are dealt out once and no join sorts them.
+    everything = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    texts = everything.where(F.col("doc_id").isNotNull())
+    flagged = texts.join(whole_copies(texts, window).hint("shuffle_hash"), F.col("doc_id") == F.col("copy"), "left").select(
+        "doc_id", "text", F.coalesce(F.array_contains("digests", F.md5("text")), F.lit(False)).alias("copied"))
+    spans = repeated_spans(flagged.where(~F.col("copied")).select("doc_id", "text"), window)
+    joined = flagged.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("doc"), "left").select(
+        F.col("doc_id").cast("string").alias("id"), "text", "copied", "spans")
+    nameless = everything.where(F.col("doc_id").isNull()).select(
+        F.lit(None).cast("string").alias("id"), "text", F.lit(False).alias("copied"), F.lit(None).cast(joined.schema["spans"].dataType)
+        .alias("spans"))
+    return joined.union(nameless).mapInPandas(
         cut, "doc_id string, n_bytes long, remaining binary, spans array<struct<start: long, end: long>>"
     ).withColumn("doc_id", F.col("doc_id").cast("long"))
