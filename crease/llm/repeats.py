@@ -99,6 +99,17 @@ def maximal_repeats(texts: list[bytes], shortest: int) -> Iterator[tuple[int, li
             before = suffixes[place][0]
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, joined where they overlap or touch."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], end))
+        else:
+            out.append((start, end))
+    return out
+
+
 def earlier_spans(rows: Iterable[tuple[bytes, int, int, int]], window: int) -> list[tuple[int, int, int, int]]:
     """(doc, text id, start, end) of what smaller documents hold too; ``rows`` of one key, by ascending document.
 
@@ -114,15 +125,25 @@ def earlier_spans(rows: Iterable[tuple[bytes, int, int, int]], window: int) -> l
     texts = list(first)
     if len(texts) > 1:
         docs = list(first.values())
+        held: dict[int, list[tuple[int, int]]] = {}
         for length, members in maximal_repeats(texts, window):
             earliest = min(docs[number] for number, _ in members)
             for number, at in members:
                 if docs[number] > earliest:
-                    out += [(docs[number], text_id, start + at, start + at + length)
-                            for text_id, start in places[texts[number]]]
+                    held.setdefault(number, []).append((at, at + length))
+        for number, spans in held.items():
+            for begin, end in merged(spans):
+                out += [(docs[number], text_id, start + begin, start + end) for text_id, start in places[texts[number]]]
     return out
 
 
+def _parts(batch: pd.DataFrame, most: int = 4_000_000) -> Iterator[pd.DataFrame]:
+    """The rows of a batch in parts of about ``most`` bytes of text."""
+    sizes = batch["text"].map(len).to_numpy()
+    for _, part in batch.groupby((np.cumsum(sizes) - sizes) // most):
+        yield part
+
+
 def _text_id(text: bytes) -> int:
     return xxhash.xxh32_intdigest(text)
 
@@ -136,26 +157,32 @@ def whole_copies(texts: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """(doc, spans): per document the stretches of bytes that smaller documents hold, not merged.
+    """(doc, text_ids, places): per document the stretches of bytes that smaller documents hold.
 
-    A span is (text_id, place) with place = start * SPAN + length.
+    A place is start * SPAN + length; the text ids tell texts with one doc_id apart.
     """
     def document_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                keys = np.unique(window_keys(text, window) >> np.uint64(64 - FILTER_BITS))
-                if len(keys):
-                    yield pd.DataFrame({"key": keys.astype(np.int64), "doc": doc})
+            for part in _parts(batch):
+                keys = [np.unique(window_keys(text, window) >> np.uint64(64 - FILTER_BITS)) for text in part["text"]]
+                yield pd.DataFrame({"key": np.concatenate(keys).astype(np.int64),
+                                    "doc": np.repeat(part["doc_id"].to_numpy(), list(map(len, keys)))})
 
     def shared_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text, shared in zip(batch["doc_id"], batch["text"], batch["keys"]):
-                keys, starts, ends = runs(text, window)
-                chosen = np.flatnonzero(np.isin((keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64), shared))
-                if len(chosen):
-                    yield pd.DataFrame({
-                        "key": keys[chosen].view(np.int64), "doc": doc, "text_id": _text_id(text), "start": starts[chosen],
-                        "run": [text[a:b + window - 1] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())]})
+            for part in _parts(batch):
+                found, cuts = [], []
+                for text, shared in zip(part["text"], part["keys"]):
+                    keys, starts, ends = runs(text, window)
+                    wanted = np.isin((keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64), shared)
+                    found.append((keys[wanted], starts[wanted]))
+                    cuts += [text[a:b + window - 1] for a, b in zip(starts[wanted].tolist(), ends[wanted].tolist())]
+                counts = [len(keys) for keys, _ in found]
+                yield pd.DataFrame({
+                    "key": np.concatenate([keys for keys, _ in found]).view(np.int64),
+                    "doc": np.repeat(part["doc_id"].to_numpy(), counts),
+                    "text_id": np.repeat(np.fromiter(map(_text_id, part["text"]), np.int64, len(part)), counts),
+                    "start": np.concatenate([starts for _, starts in found]), "run": cuts})
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns, out = ["doc", "text_id", "place"], []
@@ -179,22 +206,10 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     return (
         found.repartition("key").sortWithinPartitions("key", "doc")
         .mapInPandas(settle, "doc long, text_id long, place long")
-        .repartition("doc").groupBy("doc").agg(F.collect_list(F.struct("text_id", "place")).alias("spans"))
+        .repartition("doc").groupBy("doc").agg(F.collect_list("text_id").alias("text_ids"), F.collect_list("place").alias("places"))
     )
 
 
-def without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without the spans, and the spans merged where they overlap or touch."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
-        else:
-            merged.append((start, end))
-    bounds = [0, *(at for span in merged for at in span), len(text)]
-    return b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])), merged
-
-
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """doc_id, ``n_bytes``, the ``remaining`` bytes and the removed ``spans`` of each document, one row per input row.
 
@@ -207,14 +222,14 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, copied, spans in zip(batch["id"], batch["text"], batch["copied"], batch["spans"]):
-                found = [(0, len(text))] if copied else []
-                if spans is not None and not copied:
-                    own = _text_id(text)
-                    places = [divmod(span["place"], SPAN) for span in spans if span["text_id"] == own]
-                    found = [(start, start + length) for start, length in places]
-                rest, merged = without(text, found)
-                rows.append((doc, len(text), rest, [{"start": a, "end": b} for a, b in merged]))
+            for doc, text, copied, text_ids, places in zip(*(batch[c] for c in ("id", "text", "copied", "text_ids", "places"))):
+                spans = [(0, len(text))] if copied else []
+                if places is not None and not copied:
+                    own = places[text_ids == _text_id(text)]
+                    spans = merged(list(zip((own // SPAN).tolist(), (own // SPAN + own % SPAN).tolist())))
+                bounds = [0, *(at for span in spans for at in span), len(text)]
+                rest = b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
+                rows.append((doc, len(text), rest, [{"start": a, "end": b} for a, b in spans]))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "remaining", "spans"])
 
     # All joins are on doc_id and hash the narrow side, so the texts are dealt out once and no join sorts them.
@@ -224,10 +239,10 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
         "doc_id", "text", F.coalesce(F.array_contains("digests", F.md5("text")), F.lit(False)).alias("copied"))
     spans = repeated_spans(flagged.where(~F.col("copied")).select("doc_id", "text"), window)
     joined = flagged.join(spans.hint("shuffle_hash"), F.col("doc_id") == F.col("doc"), "left").select(
-        F.col("doc_id").cast("string").alias("id"), "text", "copied", "spans")
+        F.col("doc_id").cast("string").alias("id"), "text", "copied", "text_ids", "places")
+    nothing = F.lit(None).cast("array<long>")
     nameless = everything.where(F.col("doc_id").isNull()).select(
-        F.lit(None).cast("string").alias("id"), "text", F.lit(False).alias("copied"), F.lit(None).cast(joined.schema["spans"].dataType)
-        .alias("spans"))
+        F.lit(None).cast("string"), "text", F.lit(False), nothing, nothing)
     return joined.union(nameless).mapInPandas(
         cut, "doc_id string, n_bytes long, remaining binary, spans array<struct<start: long, end: long>>"
     ).withColumn("doc_id", F.col("doc_id").cast("long"))
