@@ -60,3 +60,8 @@ def confidence_band(favourite_pct: Column) -> Column:
         .when(favourite_pct >= 54, F.lit("Moderate"))
         .otherwise(F.lit("Low"))
     )
+
+
+def correlation(x: Column | str, y: Column | str) -> Column:
+    """Pearson correlation as an aggregate; null where either side does not vary."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

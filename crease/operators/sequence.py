@@ -7,12 +7,9 @@ task sees a bounded slice:
 
 ``running_totals``
     Output: the 0-based position of every row within its key and the sums of
-    chosen columns over all earlier rows of the key.  When the largest key
-    group fits one task (a counted, configurable bound) a plain window does
-    it.  Otherwise rows are range-partitioned by (key, order) into chunks of
-    similar size (persisted so every branch sees one assignment); per-chunk
-    sums of each key become offsets through a window over at most one row per
-    (chunk, key); a window inside each (chunk, key) slice adds the rest.
+    chosen columns over all earlier rows of the key.  Rows are summed per key
+    and coarse step of the order (a day, say); running sums over these few
+    rows become offsets, and a window inside each (key, step) adds the rest.
 
 ``trailing_join``
     Given positions, aggregates over the up to ``depth`` rows before (or after)
@@ -25,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +32,7 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: list[tuple[str, str]],
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: list[tuple[str, str]],
                   how: str = "inner") -> DataFrame:
     """Null-safe join of ``left`` and ``right`` on ``keys`` plus (left_col, right_col) pairs.
 
@@ -57,27 +53,9 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], extra:
     return joined.drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
-# Session setting: the largest key group (in rows) that one task may order on
-# its own.  Larger groups take the chunked path.  0 forces the chunked path.
-SINGLE_TASK_ROWS_CONF = "spark.crease.sequence.singleTaskRows"
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
-
-
-def _single_task_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, str(DEFAULT_SINGLE_TASK_ROWS)))
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest group of ``keys`` (the whole frame when there are none)."""
-    if not keys:
-        return df.count()
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike],
                    values: Sequence[str] = (), pos: str = "pos", suffix: str = "_before",
-                   chunks: int | None = None) -> DataFrame:
+                   bounded: bool = False, step: Column | None = None) -> DataFrame:
     """Add ``pos`` and ``<value><suffix>`` columns, computed per key in ``order``.
 
     ``pos`` is the 0-based position of the row among the rows of its key;
@@ -85,22 +63,34 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLik
     come strictly earlier (0 when none; nulls add nothing).  ``order`` must be
     a total order within a key for the result to be deterministic.
 
-    The input is stored once (on disk) and its largest key group counted (one
-    aggregate that combines map-side).  When that group fits the single-task
-    bound a plain window does the work; otherwise the chunked plan keeps every
-    task bounded.
+    ``step`` cuts the order into coarse steps and must rise with it; it
+    defaults to the first column of ``order``, such as the day.  Rows are
+    summed per key and step, these few sums become offsets, and a window
+    inside each step adds the rest, so no task holds all rows of a key.
+    ``bounded`` says that the keys are small by nature, like the balls of an
+    innings; one window over the key then does it.
     """
-    keys = list(keys)
-    limit = _single_task_limit(df)
-    # the size check and the pass that follows read one stored copy of the input
-    df = df.persist(StorageLevel.DISK_ONLY)
-    if limit > 0 and largest_group(df, keys) <= limit:
-        return _running_totals_window(df, keys, [_col(c) for c in order], values, pos, suffix)
-    return _running_totals_chunked(df, keys, [_col(c) for c in order], values, pos, suffix, chunks)
+    keys, order_cols = list(keys), [_col(c) for c in order]
+    if bounded:
+        return _ordered(df, keys, order_cols, values, pos, suffix)
+    rows = df.withColumn("_step", order_cols[0] if step is None else step)
+    steps = rows.groupBy(*keys, "_step").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_t{i}") for i, v in enumerate(values)])
+    earlier = (Window.partitionBy(*keys) if keys else Window).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = steps.select(
+        *keys, "_step", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"),
+        *[F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0)).alias(f"_o{i}") for i in range(len(values))])
+    inside = _ordered(rows, [*keys, "_step"], order_cols, values, pos, suffix)
+    joined = join_on_keys(inside, offsets, [*keys, "_step"], [])
+    out = joined.withColumn(pos, (F.col("_base") + F.col(pos)).cast("long"))
+    for i, v in enumerate(values):
+        out = out.withColumn(f"{v}{suffix}", F.col(f"_o{i}") + F.col(f"{v}{suffix}"))
+    return out.drop("_step", "_base", *[f"_o{i}" for i in range(len(values))])
 
 
-def _running_totals_window(df, keys, order_cols, values, pos, suffix):
-    w = (Window.partitionBy(*keys) if keys else Window).orderBy(*order_cols)
+def _ordered(df: DataFrame, keys: list[str], order_cols: list[Column], values: Sequence[str], pos: str,
+             suffix: str) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
     prev = w.rowsBetween(Window.unboundedPreceding, -1)
     out = df.withColumn(pos, (F.row_number().over(w) - 1).cast("long"))
     for v in values:
@@ -108,46 +98,6 @@ def _running_totals_window(df, keys, order_cols, values, pos, suffix):
     return out
 
 
-def _running_totals_chunked(df, keys, order_cols, values, pos, suffix, chunks):
-    n_chunks = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The chunk id is the physical range partition, so it is materialised once
-    # (on disk): two independently planned range exchanges would sample
-    # different bounds.
-    chunked = (
-        df.repartitionByRange(n_chunks, *[F.col(k) for k in keys], *order_cols)
-        .withColumn("_chunk", F.spark_partition_id())
-        .persist(StorageLevel.DISK_ONLY)
-    )
-
-    totals = chunked.groupBy(*keys, "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_t{i}") for i, v in enumerate(values)]
-    )
-    over_chunks = (Window.partitionBy(*keys) if keys else Window).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = totals.select(
-        *keys,
-        F.col("_chunk").alias("_ochunk"),
-        F.coalesce(F.sum("_n").over(over_chunks), F.lit(0)).alias("_base"),
-        *[F.coalesce(F.sum(f"_t{i}").over(over_chunks), F.lit(0)).alias(f"_o{i}") for i in range(len(values))],
-    )
-
-    local_w = Window.partitionBy("_chunk", *keys).orderBy(*order_cols)
-    local_prev = local_w.rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked.withColumn("_lpos", F.row_number().over(local_w) - 1)
-    for i, v in enumerate(values):
-        local = local.withColumn(f"_l{i}", F.coalesce(F.sum(v).over(local_prev), F.lit(0)))
-
-    joined = _join_on_keys(local, offsets, keys, [("_chunk", "_ochunk")])
-    out = joined.withColumn(pos, (F.col("_base") + F.col("_lpos")).cast("long"))
-    for i, v in enumerate(values):
-        out = out.withColumn(f"{v}{suffix}", F.col(f"_o{i}") + F.col(f"_l{i}"))
-    temps = ["_chunk", "_ochunk", "_base", "_lpos"] + [f"_o{i}" for i in range(len(values))] + [
-        f"_l{i}" for i in range(len(values))
-    ]
-    return out.drop(*temps)
-
-
 def trailing_join(target: DataFrame, source: DataFrame, keys: Sequence[str], pos: str, depth: int,
                   aggregations: Sequence[Column], following: bool = False) -> DataFrame:
     """Left-join to every ``target`` row aggregates over nearby ``source`` rows.
@@ -163,7 +113,7 @@ def trailing_join(target: DataFrame, source: DataFrame, keys: Sequence[str], pos
         "_target", F.col(pos) + step * F.col("_d")
     )
     grouped = expanded.groupBy(*keys, "_target").agg(*aggregations)
-    return _join_on_keys(target, grouped, keys, [(pos, "_target")], how="left").drop("_target")
+    return join_on_keys(target, grouped, keys, [(pos, "_target")], how="left").drop("_target")
 
 
 def before_date_totals(events: DataFrame, keys: Sequence[str], date_col: str,
@@ -179,7 +129,7 @@ def before_date_totals(events: DataFrame, keys: Sequence[str], date_col: str,
     daily = events.groupBy(*keys, date_col).agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(v).alias(v) for v in values]
     )
-    return running_totals(daily, keys, [date_col], ["n", *values], pos="_day_pos").drop("_day_pos", "n", *values)
+    return running_totals(daily, keys, [date_col], ["n", *values], pos="_day_pos", bounded=True).drop("_day_pos", "n", *values)
 
 
 def asof_totals(events: DataFrame, probes: DataFrame, keys: Sequence[str], date_col: str,
@@ -199,7 +149,7 @@ def asof_totals(events: DataFrame, probes: DataFrame, keys: Sequence[str], date_
         F.lit(0).alias("_kind"),
     )
     merged = daily.unionByName(marks)
-    ran = running_totals(merged, keys, [date_col, "_kind"], ["n", *values], pos="_p")
+    ran = running_totals(merged, keys, [date_col, "_kind"], ["n", *values], pos="_p", bounded=True)
     return ran.filter(F.col("_kind") == 0).drop("_p", "_kind", "n", *values)
 
 
@@ -207,8 +157,8 @@ def first_n(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], n:
             rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of every key in ``order`` with their 1-based ``rank``.
 
-    Built on ``running_totals`` so a key with a very long history is still
-    ranked by many tasks; pass descending columns to keep the latest rows.
+    The filter is on the row number itself, so Spark keeps only ``n`` rows per
+    key and task before it shuffles, however long a key's history is.
     """
-    ranked = running_totals(df, keys, order, pos="_rank0")
-    return ranked.filter(F.col("_rank0") < n).withColumn(rank, (F.col("_rank0") + 1).cast("int")).drop("_rank0")
+    w = Window.partitionBy(*keys).orderBy(*[_col(c) for c in order])
+    return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)

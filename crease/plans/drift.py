@@ -70,7 +70,7 @@ def ks_statistics(values: DataFrame) -> DataFrame:
     v = values.filter(F.col("value").isNotNull())
     per = v.groupBy("feature", "value").agg(
         F.count_if("in_reference").alias("r"), F.count_if("in_current").alias("c"))
-    ran = running_totals(per, ["feature"], ["value"], ["r", "c"], pos="_p")
+    ran = running_totals(per, ["feature"], ["value"], ["r", "c"], pos="_p", step=F.round("value", 2))
     tot = v.groupBy("feature").agg(F.count_if("in_reference").alias("n_ref"), F.count_if("in_current").alias("n_cur"))
     j = ran.join(tot, "feature")
     gap = F.abs((F.col("r_before") + F.col("r")) / F.col("n_ref") - (F.col("c_before") + F.col("c")) / F.col("n_cur"))

@@ -70,7 +70,7 @@ def confusion(spark: SparkSession, folder: str) -> DataFrame:
 def score_counts(ev: DataFrame, key: str = "model_version") -> DataFrame:
     """Per (key, distinct score): positives and negatives at it and strictly below it, and class totals."""
     per = ev.groupBy(key, "p").agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
-    ran = running_totals(per, [key], ["p"], ["pos", "neg"], pos="_rank")
+    ran = running_totals(per, [key], ["p"], ["pos", "neg"], pos="_rank", step=F.round("p", 3))
     totals = ev.groupBy(key).agg(F.sum("label").alias("n_pos"), F.sum(1 - F.col("label")).alias("n_neg"))
     return ran.join(totals, key).drop("_rank")
 

@@ -77,7 +77,7 @@ def fact_ball_rows(t: Tables, kept: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("player_out", "kind")).alias("_w"))
     )
     b = b.join(one, BALL_POSITION, "left")
-    seq = running_totals(b, INNINGS_KEY, BALL_ORDER, pos="_pos")
+    seq = running_totals(b, INNINGS_KEY, BALL_ORDER, pos="_pos", bounded=True)
     return seq.select(
         "match_id", "innings_number",
         F.col("over").alias("over_number"), F.col("ball_in_over").alias("ball_number"),
@@ -264,7 +264,7 @@ def run_race(spark: SparkSession, folder: str) -> DataFrame:
     b = scope.balls(t, scope.kept_matches(t), ["match_id", "innings_number", "over", "batting_team", "runs_total"])
     per_over = b.groupBy("match_id", "innings_number", "over").agg(
         F.max("batting_team").alias("batting_team"), F.sum("runs_total").cast("long").alias("over_runs"))
-    ran = running_totals(per_over, INNINGS_KEY, ["over"], ["over_runs"], pos="_pos")
+    ran = running_totals(per_over, INNINGS_KEY, ["over"], ["over_runs"], pos="_pos", bounded=True)
     return ran.select("match_id", "innings_number", "over", "batting_team", "over_runs",
                       (F.col("over_runs_before") + F.col("over_runs")).cast("long").alias("cumulative_runs"))
 
@@ -277,7 +277,7 @@ def ball_states(t: Tables, kept: DataFrame, extra: list[str] | None = None) -> D
     wrows = scope.dismissals(t, kept).groupBy(*BALL_POSITION).agg(F.count(F.lit(1)).alias("wicket_rows"))
     b = b.join(wrows, BALL_POSITION, "left").withColumn("wicket_rows", F.coalesce("wicket_rows", F.lit(0)))
     b = b.withColumn("is_wicket", F.when(F.col("wicket_rows") > 0, 1).otherwise(0))
-    ran = running_totals(b, INNINGS_KEY, BALL_ORDER, ["runs_total", "wicket_rows", "is_wicket", "is_legal"],
+    ran = running_totals(b, INNINGS_KEY, BALL_ORDER, ["runs_total", "wicket_rows", "is_wicket", "is_legal"], bounded=True,
                          pos="ball_index")
     return ran.select(
         "*",

@@ -72,7 +72,7 @@ def dot_ball_streaks(spark: SparkSession, folder: str) -> DataFrame:
     b = scope.balls(t, scope.kept_matches(t), [*INNINGS_KEY, "over", "ball_in_over", "batter", "bowler",
                                                "runs_total"])
     b = b.withColumn("dot", F.when(F.col("runs_total") == 0, 1).otherwise(0))
-    ran = running_totals(b, INNINGS_KEY, BALL_ORDER, ["dot"], pos="_pos")
+    ran = running_totals(b, INNINGS_KEY, BALL_ORDER, ["dot"], pos="_pos", bounded=True)
     # consecutive dot balls share pos - dots_before (gaps and islands)
     runs = ran.filter(F.col("dot") == 1).groupBy(*INNINGS_KEY, (F.col("_pos") - F.col("dot_before")).alias("_g")).agg(
         F.count(F.lit(1)).alias("_len"))

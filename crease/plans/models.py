@@ -250,18 +250,22 @@ def contributions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- expected first-innings total
+LEGAL_BALLS_IN_OVER = 6
+
+
 def over_states(t: Tables) -> DataFrame:
-    """State at the end of every over of innings 1: over, runs and dismissals so far, final total."""
+    """State at the end of every completed over of innings 1: over, runs and dismissals so far, final total."""
     kept = scope.kept_matches(t)
     b = scope.balls(t, kept, ["match_id", "innings_number", "over", "ball_in_over", "runs_total"]).filter(
         F.col("innings_number") == 1)
     w = scope.dismissals(t, kept).filter(F.col("innings_number") == 1).groupBy("match_id", "over").agg(
         F.count(F.lit(1)).alias("w"))
-    per = b.groupBy("match_id", "innings_number", "over").agg(F.sum("runs_total").alias("r")).join(
+    per = b.groupBy("match_id", "innings_number", "over").agg(
+        F.sum("runs_total").alias("r"), F.sum("is_legal").alias("legal")).join(
         w, ["match_id", "over"], "left").withColumn("w", F.coalesce("w", F.lit(0)))
-    ran = running_totals(per, INNINGS_KEY, ["over"], ["r", "w"], pos="_p")
+    ran = running_totals(per, INNINGS_KEY, ["over"], ["r", "w"], pos="_p", bounded=True)
     total = b.groupBy("match_id").agg(F.sum("runs_total").cast("double").alias("label"))
-    return ran.select("match_id", F.col("over").cast("double").alias("over"),
+    return ran.filter(F.col("legal") >= LEGAL_BALLS_IN_OVER).select("match_id", F.col("over").cast("double").alias("over"),
                       (F.col("r_before") + F.col("r")).cast("double").alias("runs_so_far"),
                       (F.col("w_before") + F.col("w")).cast("double").alias("wickets_so_far")).join(
         total, "match_id").join(kept.select("match_id", "match_date"), "match_id")

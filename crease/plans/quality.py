@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.functions.cricket import correlation
 from crease.operators.sequence import running_totals
 from crease.plans import features, layers, scope
 from crease.plans.venues import equal_width_histogram
@@ -140,19 +141,25 @@ def features_long(ft: DataFrame, names: list[str] | None = None) -> DataFrame:
 def exact_quantiles(long: DataFrame, probs: list[float], key: str = "feature", value: str = "value") -> DataFrame:
     """Exact quantiles per key with linear interpolation between order statistics.
 
-    Positions come from ``running_totals``; the two order statistics around
-    (n - 1) * p are fetched by an equi-join on (key, position).
+    Rows are counted per distinct value first, so a value that most rows share
+    costs one row; the two order statistics around (n - 1) * p are the values
+    whose counted range holds these positions.
     """
     vals = long.filter(F.col(value).isNotNull())
-    ranked = running_totals(vals, [key], [F.col(value)], pos="_pos").select(key, "_pos", value)
+    ranked = running_totals(vals.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")), [key], [value], ["_c"],
+                            pos="_pos", step=F.round(value, 2))
     counts = vals.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     wanted = counts.select(key, "_n", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p")).select(
         key, "p", ((F.col("_n") - 1) * F.col("p")).alias("_h"))
     wanted = wanted.select(key, "p", "_h", F.floor("_h").cast("long").alias("_lo"), F.ceil("_h").cast("long").alias("_hi"))
-    lo = ranked.select(F.col(key).alias("_k1"), F.col("_pos").alias("_p1"), F.col(value).alias("_v_lo"))
-    hi = ranked.select(F.col(key).alias("_k2"), F.col("_pos").alias("_p2"), F.col(value).alias("_v_hi"))
-    j = wanted.join(lo, (F.col(key) == F.col("_k1")) & (F.col("_lo") == F.col("_p1"))).join(
-        hi, (F.col(key) == F.col("_k2")) & (F.col("_hi") == F.col("_p2")))
+
+    def at(position: str, name: str) -> DataFrame:
+        side = ranked.select(F.col(key).alias("_k"), F.col("_c_before").alias("_from"),
+                             (F.col("_c_before") + F.col("_c")).alias("_to"), F.col(value).alias(name))
+        return wanted.join(side, (F.col(key) == F.col("_k")) & (F.col(position) >= F.col("_from"))
+                           & (F.col(position) < F.col("_to"))).select(key, "p", "_h", "_lo", name)
+
+    j = at("_lo", "_v_lo").join(at("_hi", "_v_hi").select(key, "p", "_v_hi"), [key, "p"])
     q = F.col("_v_lo") + (F.col("_h") - F.col("_lo")) * (F.col("_v_hi") - F.col("_v_lo"))
     return j.select(key, "p", q.alias("q"))
 
@@ -185,12 +192,12 @@ def correlations(ft: DataFrame, names: list[str] | None = None) -> DataFrame:
     for a in names:
         for b in names:
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            aggs.append(F.corr(F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double")))
+            aggs.append(correlation(F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double")))
                         .alias(f"{a}|{b}"))
     wide = ft.agg(*aggs)
     stack = ", ".join(f"'{a}', '{b}', `{a}|{b}`" for a in names for b in names)
     long = wide.selectExpr(f"stack({len(names) ** 2}, {stack}) as (feature_a, feature_b, corr)")
-    return long.select("feature_a", "feature_b", F.when(~F.isnan("corr"), F.col("corr")).alias("corr"))
+    return long.select("feature_a", "feature_b", "corr")
 
 
 def corr_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,12 +59,15 @@ def parse_files(files: DataFrame) -> DataFrame:
         F.regexp_extract("file_name", r"^(.*)\.json$", 1).alias("match_id"),
         F.col("file_name").endswith(".json").alias("_is_json"),
         F.from_json("body", document_schema(), {"mode": "PERMISSIVE"}).alias("doc"),
+        # as the only element of an array, a body with more text after its object does not parse
+        (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1).alias("_one"),
     )
+    date = F.get("doc.info.dates", 0)
     readable = (
-        F.col("_is_json") & F.col("doc").isNotNull() & F.col("doc.meta").isNotNull()
+        F.col("_is_json") & F.col("_one") & (date.isNull() | date.try_cast("date").isNotNull()) & F.col("doc").isNotNull() & F.col("doc.meta").isNotNull()
         & F.col("doc.info").isNotNull() & F.col("doc.innings").isNotNull()
     )
-    return parsed.withColumn("readable", F.coalesce(readable, F.lit(False))).drop("_is_json")
+    return parsed.withColumn("readable", F.coalesce(readable, F.lit(False))).drop("_is_json", "_one")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -72,13 +75,17 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("readable")).select("file_name", "modified_at")
 
 
-def latest_documents(parsed: DataFrame, keep: str = "latest") -> DataFrame:
+def latest_documents(parsed: DataFrame, keep: str = "latest", mens_only: bool = True) -> DataFrame:
     """One readable document per match id (latest or earliest by modified_at), women's matches removed."""
     ok = parsed.filter(F.col("readable"))
     pick = F.max_by if keep == "latest" else F.min_by
     one = ok.groupBy("match_id").agg(pick(F.struct("modified_at", "doc"), F.col("modified_at")).alias("_d"))
     docs = one.select("match_id", F.col("_d.modified_at").alias("modified_at"), F.col("_d.doc").alias("doc"))
-    return docs.filter(~F.coalesce(F.col("doc.info.gender") == "female", F.lit(False)))
+    return docs.filter(~_is_womens()) if mens_only else docs
+
+
+def _is_womens() -> Column:
+    return F.coalesce(F.col("doc.info.gender") == "female", F.lit(False))
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +110,7 @@ def match_header(docs: DataFrame) -> DataFrame:
         "match_id",
         F.col("doc.meta.data_version").alias("data_version"), F.col("doc.meta.created").alias("created"),
         F.col("doc.meta.revision").alias("revision"),
-        F.to_date(F.get(F.col(f"{info}.dates"), 0)).alias("match_date"),
+        F.get(F.col(f"{info}.dates"), 0).try_cast("date").alias("match_date"),
         F.col(f"{info}.season").alias("season"), F.col(f"{info}.event.name").alias("event_name"),
         F.col(f"{info}.event.match_number").alias("event_match_number"),
         F.col(f"{info}.match_type").alias("match_type"), F.col(f"{info}.match_type_number").alias("match_type_number"),
@@ -275,11 +282,15 @@ def land_documents(spark: SparkSession, files: DataFrame, bronze_dir: str, keep:
     files go to ``<bronze_dir>/quarantine``.  Returns rows written per table.
     """
     parsed = parse_files(files)
-    docs = latest_documents(parsed, keep)
-    seen = _existing(spark, f"{bronze_dir}/matches", ["match_id"])
-    if seen is not None:
-        docs = docs.join(seen, "match_id", "left_anti")
-    docs = docs.cache()
+    chosen = latest_documents(parsed, keep, mens_only=False)
+    for table in ("matches", "womens_matches"):
+        seen = _existing(spark, f"{bronze_dir}/{table}", ["match_id"])
+        if seen is not None:
+            chosen = chosen.join(seen, "match_id", "left_anti")
+    chosen = chosen.cache()
+    docs = chosen.filter(~_is_womens())
+    if keep == "earliest":  # a match stays what its first document says, however files fall into runs
+        chosen.filter(_is_womens()).select("match_id").write.mode("append").parquet(f"{bronze_dir}/womens_matches")
     frames = bronze_frames(docs)
     written = {}
     for name in [n for n in BRONZE_TABLES if n != "matches"] + ["matches"]:
@@ -299,7 +310,7 @@ def land_documents(spark: SparkSession, files: DataFrame, bronze_dir: str, keep:
     written["quarantine"] = bad.count()
     bad.write.mode("append").parquet(f"{bronze_dir}/quarantine")
     bad.unpersist()
-    docs.unpersist()
+    chosen.unpersist()
     return written
 
 
@@ -307,7 +318,9 @@ def _existing(spark: SparkSession, path: str, cols: list[str]) -> DataFrame | No
     """Distinct ``cols`` of a landed table, or None before its first landing."""
     try:
         return spark.read.parquet(path).select(*cols).distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None  # not landed yet
 
 

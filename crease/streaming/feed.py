@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import chase_probability, legal_ball
-from crease.operators.sequence import running_totals
+from crease.operators.sequence import join_on_keys, running_totals
 from crease.schemas import schema
 from crease.sources import bronze
 
@@ -75,13 +75,13 @@ def sessions(deliveries: DataFrame) -> DataFrame:
     """Playing sessions per match: a new one starts after a pause of more than ten minutes."""
     ts = F.col("timestamp").cast("double")
     ran = running_totals(deliveries.select("match_id", "timestamp", *DELIVERY_KEY[1:]), ["match_id"],
-                         ["timestamp", "innings_number", "over", "ball_in_over"], pos="_pos")
+                         ["timestamp", "innings_number", "over", "ball_in_over"], pos="_pos", bounded=True)
     prev = ran.select("match_id", (F.col("_pos") + 1).alias("_pos"), F.col("timestamp").alias("_prev_ts"))
     j = ran.join(prev, ["match_id", "_pos"], "left")
     starts = F.when(F.col("_prev_ts").isNull() | (ts - F.col("_prev_ts").cast("double") > SESSION_GAP_SECONDS), 1) \
         .otherwise(0)
     flagged = j.withColumn("_start", starts)
-    numbered = running_totals(flagged, ["match_id"], ["_pos"], ["_start"], pos="_p2").withColumn(
+    numbered = running_totals(flagged, ["match_id"], ["_pos"], ["_start"], pos="_p2", bounded=True).withColumn(
         "_session", F.col("_start_before") + F.col("_start"))
     return numbered.groupBy("match_id", "_session").agg(
         F.min("timestamp").alias("session_start"),
@@ -98,7 +98,7 @@ def chase_probabilities(deliveries: DataFrame) -> DataFrame:
     # feed rows may lack a position; like SQL engines, such rows sort last
     order = [F.col("over").asc_nulls_last(), F.col("ball_in_over").asc_nulls_last()]
     second = running_totals(d.filter(F.col("innings_number") == 2), INNINGS, order,
-                            ["runs_total", "wkt", "legal"], pos="_p").join(targets, "match_id")
+                            ["runs_total", "wkt", "legal"], pos="_p", bounded=True).join(targets, "match_id")
     r = F.col("runs_total_before") + F.coalesce("runs_total", F.lit(0))
     w = F.col("wkt_before") + F.col("wkt")
     b = F.col("legal_before") + F.col("legal")
@@ -134,7 +134,7 @@ def apply_feed_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> N
     bronze.land_table(spark, fresh, new_path, DELIVERY_KEY)
     touched = fresh.select(*INNINGS).distinct()
     all_deliveries = spark.read.parquet(new_path)
-    board = scoreboard(all_deliveries.join(touched, INNINGS, "left_semi"))
+    board = scoreboard(join_on_keys(all_deliveries, touched, INNINGS, [], "left_semi"))
     bronze.upsert(spark, f"{state_dir}/scoreboard", board, INNINGS)
 
 

@@ -1,6 +1,7 @@
 """Match documents: the Spark flattening agrees with a direct reading of each
 document with the json module, and landing is idempotent."""
 
+import datetime
 import json
 import os
 
@@ -121,3 +122,27 @@ def test_landing_is_idempotent_and_quarantines(spark, sf001, direct, tmp_path):
     assert first["matches"] == len(kept) and first["quarantine"] == quarantined
     second = {r["table_name"]: r["rows"] for r in docs_mod.ingest_match_files_to(spark, sf001, out).collect()}
     assert second == first
+
+
+def _file(match_id, minute, gender="male", date="2024-01-02", tail=""):
+    """A made-up match document without deliveries."""
+    body = json.dumps({"meta": {"revision": 1}, "info": {"dates": [date], "gender": gender, "teams": ["A", "B"]}, "innings": []})
+    return f"{match_id}.json", datetime.datetime(2024, 1, 3, 0, minute), body + tail
+
+
+FILES = "file_name string, modified_at timestamp, body string"
+
+
+def test_text_after_the_object_and_bad_dates_are_quarantined(spark):
+    files = spark.createDataFrame([_file("1", 0), _file("2", 1, tail=" {}"), _file("3", 2, tail="x"), _file("4", 3, date="soon"),
+                                   _file("5", 4, tail="\n")], FILES)
+    bad = docs_mod.quarantine(docs_mod.parse_files(files)).collect()
+    assert sorted(r.file_name for r in bad) == ["2.json", "3.json", "4.json"]
+
+
+def test_a_womens_match_stays_out_however_files_are_batched(spark, tmp_path):
+    files = [_file("1", 0, gender="female"), _file("1", 5), _file("2", 1)]
+    for name, batches in (("one", [files]), ("two", [files[:1], files[1:]])):
+        for batch in batches:
+            docs_mod.land_documents(spark, spark.createDataFrame(batch, FILES), str(tmp_path / name), keep="earliest")
+        assert [r.match_id for r in spark.read.parquet(str(tmp_path / name / "matches")).collect()] == ["2"]

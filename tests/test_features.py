@@ -24,15 +24,5 @@ def test_feature_table_on_odd_rows(spark, odd):
     assert_matches_sql(features.feature_table(spark, odd), features.feature_sql(features.FEATURE_TABLE_SQL), odd)
 
 
-def test_feature_table_on_chunked_path(spark, odd):
-    from crease.operators.sequence import SINGLE_TASK_ROWS_CONF
-
-    spark.conf.set(SINGLE_TASK_ROWS_CONF, "0")
-    try:
-        assert_matches_sql(features.feature_table(spark, odd), features.feature_sql(features.FEATURE_TABLE_SQL), odd)
-    finally:
-        spark.conf.unset(SINGLE_TASK_ROWS_CONF)
-
-
 def test_serving_features_match_direct_definition(spark, odd):
     assert_matches_sql(features.serving_features(spark, odd), features.feature_sql(features.SERVING_FEATURES_SQL), odd)

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from crease.plans import quality, scope
@@ -60,3 +61,17 @@ def test_freshness_statuses(spark, sf001):
     assert abs(rows["feed_events"]["age_days"] - (as_of - latest).total_seconds() / 86400.0) < 1e-6
     roll = quality.freshness_rollup(spark, sf001, as_of).collect()[0]
     assert roll["assets"] == 4 and roll["failing"] == sum(r["status"] != "PASS" for r in rows.values())
+
+
+def test_correlation_with_a_constant_is_null(spark):
+    rows = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, 4.0), (3.0, 5.0, None)], "a double, b double, c double")
+    found = {(r.feature_a, r.feature_b): r["corr"] for r in quality.correlations(rows, ["a", "b", "c"]).collect()}
+    assert found[("a", "b")] is None and found[("b", "b")] is None
+    assert found[("a", "c")] == pytest.approx(1.0)
+
+
+def test_quantiles_where_most_rows_share_a_value(spark):
+    values = [0.0] * 700 + [1.0] * 250 + [i / 7 for i in range(51)]
+    rows = spark.createDataFrame([("x", v) for v in values], "feature string, value double")
+    found = {r.p: r.q for r in quality.exact_quantiles(rows, [0.0, 0.25, 0.7, 0.75, 1.0]).collect()}
+    assert found == pytest.approx({p: float(np.quantile(values, p)) for p in found})

@@ -1,5 +1,4 @@
-"""The ordered operators agree with a direct computation, on both the
-single-task path and the chunked path, including a key that holds most rows."""
+"""The ordered operators agree with a direct computation, including a key that holds most rows."""
 
 import random
 
@@ -35,19 +34,15 @@ def _expected(rows):
     return out
 
 
-@pytest.mark.parametrize("single_task_rows", ["0", "1000000"], ids=["chunked", "window"])
-def test_running_totals_match_direct_computation(spark, single_task_rows):
-    spark.conf.set(sequence.SINGLE_TASK_ROWS_CONF, single_task_rows)
-    try:
-        rows = _rows()
-        df = spark.createDataFrame(rows, "key string, day int, idx int, v int")
-        got = sequence.running_totals(df, ["key"], ["day", "idx"], ["v"]).select("idx", "pos", "v_before").collect()
-        want = _expected(rows)
-        assert len(got) == len(rows)
-        for r in got:
-            assert (r["pos"], r["v_before"]) == want[r["idx"]]
-    finally:
-        spark.conf.unset(sequence.SINGLE_TASK_ROWS_CONF)
+@pytest.mark.parametrize("bounded", [False, True])
+def test_running_totals_match_direct_computation(spark, bounded):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "key string, day int, idx int, v int")
+    got = sequence.running_totals(df, ["key"], ["day", "idx"], ["v"], bounded=bounded).select("idx", "pos", "v_before").collect()
+    want = _expected(rows)
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r["pos"], r["v_before"]) == want[r["idx"]]
 
 
 def test_trailing_join_sees_only_previous_rows(spark):
