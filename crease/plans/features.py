@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators.sequence import asof_totals, before_date_totals, running_totals, trailing_join
+from crease.operators.sequence import asof_totals, before_date_totals, join_on_keys, running_totals, trailing_join
 from crease.plans import scope
 from crease.sources.raw import Tables
 
@@ -499,6 +499,94 @@ FROM r WINDOW w AS (PARTITION BY team ORDER BY match_date, match_id ROWS BETWEEN
 """
 
 
+def scoring_discipline_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team per decided match, over the team's previous five matches: mean runs scored and conceded,
+    share of balls it did not score from, and its rates of wides and no-balls when bowling."""
+    t = Tables(spark, folder)
+    fm = scope.feature_matches(t)
+    b = scope.balls(t, fm, ["match_id", "batting_team", "runs_total", "extras_wides", "extras_noballs"])
+    innings = b.groupBy("match_id", F.col("batting_team").alias("team")).agg(
+        F.sum("runs_total").alias("runs"), F.count(F.lit(1)).alias("balls"),
+        F.count_if(F.col("runs_total") == 0).alias("dots"), F.count_if(F.col("extras_wides") > 0).alias("wides"),
+        F.count_if(F.col("extras_noballs") > 0).alias("noballs"))
+    sides = fm.select("match_id", "match_date", F.explode(F.array(
+        F.struct(F.col("team_1").alias("team"), F.col("team_2").alias("other")),
+        F.struct(F.col("team_2").alias("team"), F.col("team_1").alias("other")))).alias("_s")).select(
+        "match_id", "match_date", "_s.*")
+    batting = innings.select("match_id", "team", "runs", "balls", "dots")
+    bowling = innings.select("match_id", F.col("team").alias("other"), F.col("runs").alias("conceded"),
+                             F.col("balls").alias("bowled"), "wides", "noballs")
+    counts = ["runs", "balls", "dots", "conceded", "bowled", "wides", "noballs"]
+    rows = team_positions(sides.join(batting, ["match_id", "team"], "left").join(
+        bowling, ["match_id", "other"], "left").fillna(0, counts))
+    share = lambda part, whole: F.try_divide(F.sum(part).cast("double"), F.sum(whole))
+    stats = trailing_join(rows.select("match_id", "team", "pos"), rows.select("team", "pos", *counts), ["team"], "pos", 5, [
+        F.avg("runs").alias("avg_runs_last5"), F.avg("conceded").alias("avg_conceded_last5"),
+        share("dots", "balls").alias("dot_share_last5"), share("wides", "bowled").alias("wide_rate_last5"),
+        share("noballs", "bowled").alias("no_ball_rate_last5")])
+    return stats.drop("pos")
+
+
+def toss_only_form(spark: SparkSession, folder: str, matches: int = 5) -> DataFrame:
+    """For both teams of every logged prediction: the win rate over their latest ``matches`` matches before that day
+    in which they won the toss (0.5 without any), and how many matches that were.
+
+    A match without a winner counts as not won.
+    """
+    t = Tables(spark, folder)
+    won = scope.with_outcome(scope.kept_matches(t)).filter(
+        F.col("team_1").isNotNull() & F.col("match_date").isNotNull()).select(
+        F.col("team_1").alias("team"), "match_date", "match_id", F.col("team_1_win").alias("win"))
+    rows = team_positions(won)
+    asked = t.predictions.select("prediction_id", "team_1", "team_2", F.to_date("predicted_at").alias("match_date"))
+    probes = asked.select(F.explode(F.array("team_1", "team_2")).alias("team"), "match_date")
+    at = asof_totals(rows, probes, ["team"], "match_date").withColumnRenamed("n_before", "pos")
+    form = trailing_join(at, rows.select("team", "pos", "win"), ["team"], "pos", matches,
+                         [F.avg("win").alias("form"), F.count(F.lit(1)).alias("n")])
+    out = asked
+    for side in ("team_1", "team_2"):
+        of_side = form.select(F.col("team").alias(side), "match_date",
+                              F.coalesce("form", F.lit(DEFAULT_RATE)).alias(f"{side}_form"),
+                              F.coalesce("n", F.lit(0)).cast("long").alias(f"{side}_matches"))
+        out = join_on_keys(out, of_side, [side, "match_date"], [], "left")
+    return out.select("prediction_id", "team_1_form", "team_2_form", "team_1_matches", "team_2_matches")
+
+
+SCORING_DISCIPLINE_FEATURES_SQL = """
+, side AS (
+  SELECT match_id, batting_team AS team, sum(runs_total) AS runs, count(*) AS balls,
+    count(*) FILTER (WHERE runs_total = 0) AS dots, count(*) FILTER (WHERE extras_wides > 0) AS wides,
+    count(*) FILTER (WHERE extras_noballs > 0) AS noballs
+  FROM balls GROUP BY ALL
+), r AS (
+  SELECT f.match_id, f.match_date, f.team, coalesce(a.runs, 0) AS runs, a.balls, a.dots,
+    coalesce(b.runs, 0) AS conceded, b.balls AS bowled, b.wides, b.noballs
+  FROM (SELECT match_id, match_date, team_1 AS team, team_2 AS other FROM fm
+        UNION ALL SELECT match_id, match_date, team_2, team_1 FROM fm) f
+  LEFT JOIN side a ON a.match_id = f.match_id AND a.team = f.team
+  LEFT JOIN side b ON b.match_id = f.match_id AND b.team = f.other
+)
+SELECT match_id, team, avg(runs) OVER w AS avg_runs_last5, avg(conceded) OVER w AS avg_conceded_last5,
+  sum(dots) OVER w / sum(balls) OVER w AS dot_share_last5, sum(wides) OVER w / sum(bowled) OVER w AS wide_rate_last5,
+  sum(noballs) OVER w / sum(bowled) OVER w AS no_ball_rate_last5
+FROM r WINDOW w AS (PARTITION BY team ORDER BY match_date, match_id ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+"""
+TOSS_ONLY_FORM_SQL = """
+, sides AS (
+  SELECT p.prediction_id, s.side, (
+    SELECT {'f': avg(w), 'n': count(*)} FROM (
+      SELECT CASE WHEN k.winner = k.toss_winner THEN 1 ELSE 0 END AS w FROM kept k
+      WHERE k.toss_winner = (CASE s.side WHEN 1 THEN p.team_1 ELSE p.team_2 END)
+        AND k.match_date < CAST(p.predicted_at AS DATE)
+      ORDER BY k.match_date DESC, k.match_id DESC LIMIT 5)) AS r
+  FROM predictions p, (VALUES (1), (2)) s(side)
+)
+SELECT a.prediction_id, coalesce(a.r.f, 0.5) AS team_1_form, coalesce(b.r.f, 0.5) AS team_2_form,
+  a.r.n AS team_1_matches, b.r.n AS team_2_matches
+FROM sides a JOIN sides b USING (prediction_id) WHERE a.side = 1 AND b.side = 2
+"""
+
+
 SERVING_FEATURES_SQL = """
 , req AS (SELECT prediction_id, team_1, team_2, venue, CAST(predicted_at AS DATE) AS d FROM predictions),
 frm AS (

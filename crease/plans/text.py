@@ -1,10 +1,9 @@
 """Chat-session text jobs: question intent, entity mentions, session index and search.
 
 Matching names inside free text uses an exact substring rule.  Instead of
-pairing every message with every name, each message emits its character
-k-grams (k = the shortest name length) and joins them to the first k
-characters of the names; the full name is then checked at that position.
-The work grows with text length, and every name in the text is found.
+pairing every message with every name, each text position looks up the few
+characters that follow it among the beginnings of the names; the full name is
+then checked there.  The work grows with text length, and every name is found.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crease.plans import scope
+from crease.plans import players, scope, teams, venues
+from crease.session import materialize
 from crease.sources.raw import Tables
 
 # Intent rules in priority order: the first rule with a phrase contained in
@@ -28,6 +28,8 @@ INTENT_RULES = [
 DEFAULT_INTENT = "general"
 # Mentions kept per message and kind of name.
 ENTITY_LIMITS = {"team": 2, "player": 1, "venue": 1}
+# Names are looked up by at most this many first characters.
+PREFIX = 8
 
 
 def intent_column(text):
@@ -61,35 +63,115 @@ def known_names(t: Tables) -> DataFrame:
     )
 
 
-def find_mentions(messages: DataFrame, names: DataFrame, k: int) -> DataFrame:
-    """(message id columns, kind, name, first position) of every name occurring in a message's text.
+def find_mentions(messages: DataFrame, names: DataFrame) -> DataFrame:
+    """(msg_id, kind, name, first_pos, len) of every name occurring in a message's text.
 
-    ``messages`` has ``msg_id`` and ``text``; ``k`` is at most the shortest name length.
+    ``messages`` has ``msg_id`` and ``text``.  A long name is looked up by its
+    first ``PREFIX`` characters and a short one whole, so that one very short
+    name does not turn every text position into a candidate for all others.
     """
-    low = messages.select("msg_id", F.lower("text").alias("t")).filter(F.col("t").isNotNull())
-    grams = low.select("msg_id", "t", F.explode(F.sequence(F.lit(1), F.greatest(F.length("t") - k + 1, F.lit(1))))
-                       .alias("pos")).select("msg_id", "t", "pos", F.substring("t", F.col("pos"), k).alias("gram"))
-    n = names.select("kind", "name", F.lower("name").alias("lname")).select(
-        "*", F.substring("lname", 1, k).alias("gram"), F.length("lname").alias("len"))
-    cand = grams.join(n, "gram").filter(F.substring("t", F.col("pos"), F.col("len")) == F.col("lname"))
-    return cand.groupBy("msg_id", "kind", "name").agg(F.min("pos").alias("first_pos"), F.max("len").alias("len"))
+    known = names.select("kind", "name", F.lower("name").alias("lname")).withColumn("len", F.length("lname"))
+    known = known.withColumn("gram", F.substring("lname", 1, PREFIX))
+    # at most PREFIX different lengths
+    sizes = sorted(r[0] for r in known.select(F.length("gram")).distinct().collect())
+    if not sizes:
+        sizes = [PREFIX]
+    longest = known.agg(F.max("len")).first()[0] or PREFIX
+    low = messages.select("msg_id", F.lower("text").alias("t")).filter(F.length("t") > 0)
+    at = low.select("msg_id", "t", F.explode(F.sequence(F.lit(1), F.length("t"))).alias("pos")).select(
+        "msg_id", "pos", F.substring("t", F.col("pos"), F.lit(longest)).alias("rest"))
+    grams = at.select("*", F.explode(F.array_distinct(F.array(*[F.substring("rest", 1, n) for n in sizes]))).alias("gram"))
+    found = grams.join(known, "gram").filter(F.startswith("rest", "lname"))
+    return found.groupBy("msg_id", "kind", "name").agg(F.min("pos").alias("first_pos"), F.max("len").alias("len"))
+
+
+def ranked_mentions(messages: DataFrame, names: DataFrame) -> DataFrame:
+    """(msg_id, kind, name, rank) of the mentions kept per message and kind: earliest first, then the longer name."""
+    # groups are as small as the names in one message
+    w = Window.partitionBy("msg_id", "kind").orderBy(F.col("first_pos"), F.col("len").desc(), F.col("name"))
+    ranked = find_mentions(messages, names).withColumn("rank", F.row_number().over(w))
+    limit = F.create_map(*[x for kind, n in ENTITY_LIMITS.items() for x in (F.lit(kind), F.lit(n))])
+    return ranked.filter(F.col("rank") <= limit[F.col("kind")]).select("msg_id", "kind", "name", "rank")
 
 
 def entity_match(spark: SparkSession, folder: str) -> DataFrame:
     """Teams (2), players (1) and venues (1) mentioned in each user message, earliest first."""
     t = Tables(spark, folder)
-    names = known_names(t).cache()
-    k = names.agg(F.min(F.length("name"))).first()[0] or 1
     msgs = t.conversations.filter(F.col("role") == "user").select("conv_id", "turn", "text").distinct()
-    msgs = msgs.select(F.struct("conv_id", "turn", "text").alias("msg_id"), "text")
-    found = find_mentions(msgs, names, int(k))
-    # ranking runs per (message, kind): groups are as small as the names in one message
-    w = Window.partitionBy("msg_id", "kind").orderBy(F.col("first_pos"), F.col("len").desc(), F.col("name"))
-    ranked = found.withColumn("_r", F.row_number().over(w))
-    limit = F.create_map(*[x for kind, n in ENTITY_LIMITS.items() for x in (F.lit(kind), F.lit(n))])
-    kept = ranked.filter(F.col("_r") <= limit[F.col("kind")])
-    return kept.select(F.col("msg_id.conv_id").alias("conv_id"), F.col("msg_id.turn").alias("turn"), "kind",
-                       "name").distinct()
+    # a turn may be logged with several texts: each is a message of its own
+    msgs = msgs.select(F.struct("conv_id", "turn", F.md5("text").alias("text_key")).alias("msg_id"), "text")
+    return ranked_mentions(msgs, materialize(known_names(t))).select(
+        F.col("msg_id.conv_id").alias("conv_id"), F.col("msg_id.turn").alias("turn"), "kind", "name").distinct()
+
+
+# The kind of name whose figures answer a question of each intent.
+SUBJECT_OF_INTENT = {"team_stats": "team", "player_stats": "player", "venue_stats": "venue"}
+TOP_PLAYERS = 10
+
+
+def _figures(df: DataFrame, name: str, columns: list[str], kind: str) -> DataFrame:
+    """Long form (kind, subject, figure, value) of chosen columns, without nulls."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("figure"), F.col(c).cast("double").alias("value"))
+                                for c in columns])).alias("_f")
+    return df.select(F.lit(kind).alias("kind"), F.col(name).alias("subject"), pairs).select(
+        "kind", "subject", "_f.*").filter(F.col("subject").isNotNull() & F.col("value").isNotNull())
+
+
+def question_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures that ground the answer to each user question.
+
+    A question about a team, player or venue gets the figures of the one it
+    mentions first, one about two teams their wins in their latest meetings,
+    one about the best players the top ten; all others, those without a
+    mention included, get the size of the data.
+    """
+    t = Tables(spark, folder)
+    names = materialize(known_names(t))
+    asked = t.questions.select("question_id", "text", intent_column(F.col("text")).alias("intent"))
+    mentions = ranked_mentions(asked.select(F.col("question_id").alias("msg_id"), "text"), names)
+    first = mentions.groupBy(F.col("msg_id").alias("question_id")).agg(
+        *[F.max(F.when((F.col("kind") == kind) & (F.col("rank") == 1), F.col("name"))).alias(kind)
+          for kind in ENTITY_LIMITS],
+        F.max(F.when((F.col("kind") == "team") & (F.col("rank") == 2), F.col("name"))).alias("team_b"))
+    subject = F.lit(None).cast("string")
+    for intent, kind in SUBJECT_OF_INTENT.items():
+        subject = F.when(F.col("intent") == intent, F.col(kind)).otherwise(subject)
+    about_wickets = F.lower("text").contains("wicket") | F.lower("text").contains("bowl")
+    topic = (F.when(subject.isNotNull(), F.create_map(*[F.lit(x) for pair in SUBJECT_OF_INTENT.items() for x in pair])[
+        F.col("intent")])
+             .when((F.col("intent") == "h2h") & F.col("team_b").isNotNull(), "pair")
+             .when(F.col("intent") == "top_n", F.when(about_wickets, "top wickets").otherwise("top runs"))
+             .otherwise("all"))
+    plan = materialize(asked.join(first, "question_id", "left").select(
+        "question_id", "intent", topic.alias("kind"), subject.alias("subject"), "team", "team_b"))
+
+    batting, bowling = players.player_batting(spark, folder), players.player_bowling(spark, folder)
+    known = (
+        _figures(teams.team_record(spark, folder), "team", ["matches", "win_pct"], "team")
+        .unionByName(_figures(batting, "batter", ["runs", "strike_rate"], "player"))
+        .unionByName(_figures(bowling, "bowler", ["wickets", "economy"], "player"))
+        .unionByName(_figures(venues.venue_summary(spark, folder), "venue",
+                              ["total_matches", "avg_1st_inns", "avg_2nd_inns"], "venue")))
+    of_subject = plan.join(known, ["kind", "subject"])
+
+    top = lambda df, name, figure: _figures(
+        df.filter(F.col(name).isNotNull()).orderBy(F.desc_nulls_last(figure), name).limit(TOP_PLAYERS), name, [figure],
+        f"top {figure}")
+    kept = scope.kept_matches(t).agg(F.count(F.lit(1)).alias("matches"), F.countDistinct("toss_winner").alias("teams"))
+    general = _figures(kept.withColumn("name", F.lit("all")), "name", ["matches", "teams"], "all")
+    shared = top(batting, "batter", "runs").unionByName(top(bowling, "bowler", "wickets")).unionByName(general)
+    of_all = plan.drop("subject").join(shared, "kind")
+
+    meetings = teams.h2h_last_meetings(spark, folder).groupBy("team_a", "team_b", "winner").agg(
+        F.count(F.lit(1)).alias("wins")).withColumnsRenamed({"team_a": "_a", "team_b": "_b"})
+    sides = plan.filter(F.col("kind") == "pair").select(
+        "question_id", "intent", F.least("team", "team_b").alias("_a"), F.greatest("team", "team_b").alias("_b"),
+        F.explode(F.array("team", "team_b")).alias("winner"))
+    of_pair = sides.join(meetings, ["_a", "_b", "winner"], "left").select(
+        "question_id", "intent", F.col("winner").alias("subject"), F.lit("wins").alias("figure"),
+        F.coalesce("wins", F.lit(0)).cast("double").alias("value"))
+    columns = ["question_id", "intent", "subject", "figure", "value"]
+    return of_subject.select(columns).unionByName(of_all.select(columns)).unionByName(of_pair)
 
 
 def conversation_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,7 @@ RAW_DDL = {
         "prediction_id BIGINT, match_id STRING, team_1 STRING, team_2 STRING, venue STRING, "
         "predicted_at TIMESTAMP, model_version STRING, prob_team_1 DOUBLE"
     ),
+    "questions": "question_id BIGINT, asked_at TIMESTAMP, text STRING",
     "match_files": "file_name STRING, modified_at TIMESTAMP, body STRING",
     "feed_events": (
         "event_type STRING, match_id STRING, innings_number INT, `over` INT, ball_in_over INT, "

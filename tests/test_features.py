@@ -1,4 +1,4 @@
-from crease.plans import features
+from crease.plans import features, scope
 from tests.oracle import assert_matches_sql
 
 
@@ -26,3 +26,13 @@ def test_feature_table_on_odd_rows(spark, odd):
 
 def test_serving_features_match_direct_definition(spark, odd):
     assert_matches_sql(features.serving_features(spark, odd), features.feature_sql(features.SERVING_FEATURES_SQL), odd)
+
+
+def test_scoring_and_discipline_over_earlier_matches(spark, sf001, odd):
+    sql = scope.SCOPED_TABLES_SQL + features.SCORING_DISCIPLINE_FEATURES_SQL
+    for folder in (sf001, odd):
+        assert_matches_sql(features.scoring_discipline_features(spark, folder), sql, folder)
+
+
+def test_form_over_matches_with_the_toss_won(spark, odd):
+    assert_matches_sql(features.toss_only_form(spark, odd), scope.SCOPED_TABLES_SQL + features.TOSS_ONLY_FORM_SQL, odd)

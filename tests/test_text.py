@@ -1,7 +1,7 @@
 import pytest
 
-from crease.plans import scope, text
-from tests.oracle import assert_matches_sql
+from crease.plans import players, scope, teams, text
+from tests.oracle import assert_matches_sql, duck
 
 
 @pytest.mark.parametrize("query,sql", [
@@ -30,5 +30,35 @@ def test_mentions_found_at_any_position(spark):
                                   "kind string, name string")
     msgs = spark.createDataFrame([(1, "did ab rokan play at ka park? ka isles won"), (2, "nothing here")],
                                  "msg_id long, text string")
-    got = {(r["msg_id"], r["name"], r["first_pos"]) for r in text.find_mentions(msgs, names, 7).collect()}
+    got = {(r["msg_id"], r["name"], r["first_pos"]) for r in text.find_mentions(msgs, names).collect()}
     assert got == {(1, "AB Roka", 5), (1, "Ka Park", 22), (1, "Ka Isles", 31)}
+
+
+def test_a_very_short_name_among_long_ones(spark):
+    # names and messages made up for the test
+    names = spark.createDataFrame([("player", "Bo"), ("team", "Bo Harbour Mariners"), ("team", "Bo Harbour Masters")],
+                                  "kind string, name string")
+    long_text = "x" * 5000 + " BO HARBOUR MASTERS lost to bob"
+    msgs = spark.createDataFrame([(1, long_text), (2, "bo"), (3, "b"), (4, ""), (5, None)], "msg_id long, text string")
+    got = {(r["msg_id"], r["name"], r["first_pos"]) for r in text.find_mentions(msgs, names).collect()}
+    assert got == {(1, "Bo", 5002), (1, "Bo Harbour Masters", 5002), (2, "Bo", 1)}
+
+
+def test_facts_agree_with_the_queries_they_come_from(spark, sf001):
+    rows = text.question_facts(spark, sf001).toPandas()
+    assert not rows.duplicated(["question_id", "subject", "figure"]).any()
+    con = duck(sf001)
+    asked = con.execute("SELECT question_id, text FROM questions").df().set_index("question_id")["text"]
+    career = {r["batter"]: r["strike_rate"] for r in players.player_batting(spark, sf001).collect()}
+    record = {r["team"]: r["win_pct"] for r in teams.team_record(spark, sf001).collect()}
+    for figures, kind in ((career, "strike_rate"), (record, "win_pct")):
+        told = rows[rows.figure == kind]
+        assert len(told) and all(figures[s] == v for s, v in zip(told.subject, told.value))
+        assert all(s.lower() in asked[q].lower() for q, s in zip(told.question_id, told.subject))
+    top = rows[rows.intent == "top_n"].groupby("question_id").size()
+    assert len(top) and set(top) == {text.TOP_PLAYERS}
+    pairs = rows[rows.figure == "wins"].groupby("question_id").size()
+    assert len(pairs) and set(pairs) == {2}
+    general = rows[rows.subject == "all"]
+    assert set(general.figure) == {"matches", "teams"}
+    assert set(asked[asked.isna()].index) <= set(general.question_id)
