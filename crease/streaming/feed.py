@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import chase_probability, legal_ball
-from crease.operators.sequence import join_on_keys, running_totals
+from crease.operators.sequence import running_totals
 from crease.schemas import schema
 from crease.sources import bronze
 
@@ -29,6 +29,8 @@ LATE_SECONDS = 60
 TUMBLE = "5 minutes"
 SESSION_GAP_SECONDS = 600
 BALLS_IN_INNINGS = 120
+# Parts of the stored feed; the matches being played fall into few of them.
+BUCKETS = 32
 
 
 def feed_deliveries(events: DataFrame) -> DataFrame:
@@ -127,15 +129,35 @@ def feed_lateness_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- the streaming job
+def with_bucket(df: DataFrame) -> DataFrame:
+    """Add the storage bucket of a row's match; both tables of the feed are partitioned by it."""
+    return df.withColumn("bucket", F.pmod(F.xxhash64("match_id"), F.lit(BUCKETS)).cast("int"))
+
+
 def apply_feed_batch(spark: SparkSession, batch: DataFrame, state_dir: str) -> None:
-    """One micro-batch: keep unseen deliveries, then refresh the scoreboard of the touched innings."""
-    new_path = f"{state_dir}/deliveries"
-    fresh = feed_deliveries(batch)
-    bronze.land_table(spark, fresh, new_path, DELIVERY_KEY)
-    touched = fresh.select(*INNINGS).distinct()
-    all_deliveries = spark.read.parquet(new_path)
-    board = scoreboard(join_on_keys(all_deliveries, touched, INNINGS, [], "left_semi"))
-    bronze.upsert(spark, f"{state_dir}/scoreboard", board, INNINGS)
+    """One micro-batch: keep unseen deliveries, then renew the scoreboard of the touched buckets.
+
+    Only buckets with a delivery in the batch are read or written, so the cost
+    of a batch does not grow with the matches that are over.  A bucket's
+    scoreboard is derived anew from its deliveries and written as its next
+    version; a batch that is replayed after a failure ends in the same tables.
+    """
+    fresh = with_bucket(feed_deliveries(batch)).persist()
+    try:
+        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]  # at most BUCKETS numbers
+        if not touched:
+            return
+        in_touched = F.col("bucket").isin(touched)
+        seen = bronze.read_if_exists(spark, f"{state_dir}/deliveries", fresh.schema)
+        unseen = bronze.append_unseen(None if seen is None else seen.filter(in_touched), fresh, ["bucket", *DELIVERY_KEY])
+        unseen.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(f"{state_dir}/deliveries")
+    finally:
+        fresh.unpersist()
+    deliveries = spark.read.schema(fresh.schema).parquet(f"{state_dir}/deliveries").filter(in_touched)
+    boards = bronze.read_if_exists(spark, f"{state_dir}/scoreboard")
+    version = 0 if boards is None else boards.filter(in_touched).agg(F.max("version")).first()[0] or 0
+    board = with_bucket(scoreboard(deliveries)).withColumn("version", F.lit(version + 1))
+    board.repartition("bucket").write.mode("append").partitionBy("bucket", "version").parquet(f"{state_dir}/scoreboard")
 
 
 def run_feed_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
@@ -158,11 +180,15 @@ def run_feed_stream(spark: SparkSession, source_dir: str, state_dir: str, checkp
 
 
 def streamed_deliveries(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/deliveries")
+    """Every delivery of the feed once."""
+    return spark.read.parquet(f"{state_dir}/deliveries").drop("bucket")
 
 
 def streamed_scoreboard(spark: SparkSession, state_dir: str) -> DataFrame:
-    return bronze.read_latest(spark, f"{state_dir}/scoreboard").select(
+    """The latest scoreboard of every bucket."""
+    boards = spark.read.parquet(f"{state_dir}/scoreboard")
+    latest = boards.groupBy("bucket").agg(F.max("version").alias("version"))
+    return boards.join(latest, ["bucket", "version"], "left_semi").select(
         "match_id", "innings_number", "batting_team", "runs", "wickets", "legal_balls", "last_over")
 
 
