@@ -19,7 +19,7 @@ from crease.operators.sequence import running_totals
 from crease.plans import features, scope
 from crease.plans.evaluation import probability_bin
 from crease.plans.quality import exact_quantiles, features_long
-from crease.session import materialize, work_dir
+from crease.session import history_path, materialize
 from crease.sources.raw import Tables
 
 REFERENCE_SHARE = 0.8
@@ -52,7 +52,7 @@ def feature_windows(ft: DataFrame) -> DataFrame:
 
 def drift_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Reference and current window membership of the feature table rows (a row may be in both)."""
-    w = feature_windows(materialize(features.feature_table(spark, folder)))
+    w = feature_windows(materialize(features.build_feature_table(Tables(spark, folder))))
     ref = w.filter("in_reference").select("match_id", F.lit("reference").alias("window"))
     cur = w.filter("in_current").select("match_id", F.lit("current").alias("window"))
     return ref.unionByName(cur)
@@ -84,7 +84,7 @@ def ks_statistics(values: DataFrame) -> DataFrame:
 
 def ks_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov distance of each model feature between the windows."""
-    return ks_statistics(materialize(_feature_values(materialize(features.feature_table(spark, folder)))))
+    return ks_statistics(materialize(_feature_values(materialize(features.build_feature_table(Tables(spark, folder))))))
 
 
 def psi_statistics(values: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def psi_statistics(values: DataFrame) -> DataFrame:
 
 def psi_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Population stability index of each model feature over reference deciles."""
-    return psi_statistics(materialize(_feature_values(materialize(features.feature_table(spark, folder)))))
+    return psi_statistics(materialize(_feature_values(materialize(features.build_feature_table(Tables(spark, folder))))))
 
 
 def kl_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +138,7 @@ def target_statistics(ft: DataFrame) -> DataFrame:
 
 def target_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome rate of the reference and current windows, their difference and the alert."""
-    return target_statistics(materialize(features.feature_table(spark, folder)))
+    return target_statistics(materialize(features.build_feature_table(Tables(spark, folder))))
 
 
 def drift_summary(psi: DataFrame, target: DataFrame) -> DataFrame:
@@ -156,21 +156,21 @@ def run_drift_report(spark: SparkSession, folder: str, history_path: str) -> Dat
     Each history row carries the run time, the summary and the per-feature
     statistics (PSI, KS and the drift flag) as an array.
     """
-    ft = materialize(features.feature_table(spark, folder))
+    ft = materialize(features.build_feature_table(Tables(spark, folder)))
     values = materialize(_feature_values(ft))
     psi = psi_statistics(values)
     ks = ks_statistics(values)
-    summary = drift_summary(psi, target_statistics(ft))
+    summary = materialize(drift_summary(psi, target_statistics(ft)))
     per_feature = psi.join(ks, "feature", "left").agg(F.collect_list(F.struct(
         "feature", "psi", "ks", (F.col("psi") > PSI_DRIFT).alias("drifted"))).alias("feature_stats"))
-    run = summary.crossJoin(per_feature).withColumn("run_at", F.current_timestamp())
+    run = summary.crossJoin(per_feature).withColumns({"run_at": F.current_timestamp(), "source": F.lit(folder)})
     run.write.mode("append").parquet(history_path)
     return summary
 
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Full drift run: drifted features, drifted share, target drift and the alert (history under the checkpoint root)."""
-    return run_drift_report(spark, folder, work_dir(spark, "drift-history"))
+    """Full drift run: drifted features, drifted share, target drift and the alert; each run adds to one lasting history."""
+    return run_drift_report(spark, folder, history_path(spark, "drift"))
 
 
 def latest_drift_alert(spark: SparkSession, history_path: str) -> bool:

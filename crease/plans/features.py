@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crease.operators.sequence import asof_totals, before_date_totals, join_on_keys, running_totals, trailing_join
 from crease.plans import scope
+from crease.session import work_dir
 from crease.sources.raw import Tables
 
 MODEL_FEATURES = [
@@ -212,13 +213,14 @@ def build_feature_table(t: Tables) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per decided scoped match with leak-free difference features."""
-    return build_feature_table(Tables(spark, folder))
+    """One row per decided scoped match with leak-free difference features, written as Parquet and read back."""
+    return feature_table_to(spark, folder, work_dir(spark, "features"))
 
 
-def write_feature_table(spark: SparkSession, folder: str, out_path: str) -> None:
-    """Materialise the feature table as Parquet, sorted by date for time-ordered readers."""
-    feature_table(spark, folder).write.mode("overwrite").parquet(out_path)
+def feature_table_to(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
+    """Write the feature table as a new Parquet table at ``out_path`` and return it."""
+    build_feature_table(Tables(spark, folder)).write.parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def rolling_form(spark: SparkSession, folder: str) -> DataFrame:

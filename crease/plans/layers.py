@@ -47,9 +47,9 @@ def silver_tables(t: Tables) -> dict[str, DataFrame]:
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
-    """Overwrite each table as ``<out_dir>/<name>`` Parquet."""
+    """Write each table as ``<out_dir>/<name>`` Parquet; a table that is already there is an error, not replaced."""
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
 
 
 def build_silver_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ is refitted on all rows and saved with its metrics table.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -21,7 +24,7 @@ from crease.functions.cricket import confidence_band
 from crease.operators.sequence import running_totals
 from crease.plans import evaluation, features, scope
 from crease.plans.layers import INNINGS_KEY
-from crease.session import materialize, work_dir
+from crease.session import history_path, materialize, work_dir
 from crease.sources.raw import Tables
 
 FEATURES = features.MODEL_FEATURES
@@ -69,13 +72,16 @@ def fit(df: DataFrame, name: str) -> PipelineModel:
 
 
 def positive_probability(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("prob", vector_to_array("probability")[1])
+    """Add ``prob``; a model that saw losses only has no probability of a win and gives 0."""
+    return scored.withColumn("prob", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)))
 
 
 def training_frame(spark: SparkSession, folder: str) -> DataFrame:
     """Feature table rows with their walk-forward fold, materialised once for the many fits."""
-    t = Tables(spark, folder)
-    ft = features.build_feature_table(t)
+    return with_folds(features.build_feature_table(Tables(spark, folder)))
+
+
+def with_folds(ft: DataFrame) -> DataFrame:
     folds = features.cv_fold_assignment(ft.select("match_id", "match_date"), FOLDS)
     return materialize(ft.join(folds, "match_id"))
 
@@ -94,10 +100,9 @@ def out_of_fold(data: DataFrame, names: list[str]) -> DataFrame:
             pred = positive_probability(model.transform(block)).select(
                 F.lit(name).alias("model"), F.lit(k).alias("fold"), "match_id", "prob", F.col(LABEL).alias("label"))
             parts.append(pred)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return materialize(out)
+    if not parts:  # too few matches for a single fold
+        return data.sparkSession.createDataFrame([], "model string, fold int, match_id string, prob double, label int")
+    return materialize(reduce(DataFrame.unionByName, parts))
 
 
 def fold_metrics(oof: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def fold_metrics(oof: DataFrame) -> DataFrame:
                     "label")
     sc = evaluation.score_counts(ev, key="mf")
     auc = sc.groupBy("mf").agg((F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg")))
-                                / (F.first("n_pos") * F.first("n_neg"))).alias("roc_auc"))
+                                / F.nullif(F.first("n_pos") * F.first("n_neg"), F.lit(0))).alias("roc_auc"))
     pred = F.col("p") >= 0.5
     basic = ev.groupBy("mf").agg(
         F.avg(evaluation.log_loss_term(F.col("p"), F.col("label"))).alias("log_loss"),
@@ -132,30 +137,41 @@ def compare(per_fold: DataFrame) -> DataFrame:
 
 
 def train_and_select(spark: SparkSession, folder: str, out_dir: str) -> dict:
-    """Compare the candidates, refit the champion on all rows and save model, metrics and OOF predictions."""
-    data = training_frame(spark, folder)
+    """Train on the matches of ``folder``; see ``select_and_save``."""
+    return select_and_save(training_frame(spark, folder), out_dir)
+
+
+def select_and_save(data: DataFrame, out_dir: str) -> dict:
+    """Compare the candidates, refit the champion on all rows and save model, metrics and OOF predictions.
+
+    ``out_dir`` must not hold a model yet.
+    """
     names = list(candidates(1))
     oof = out_of_fold(data, names)
     table = compare(fold_metrics(oof))
     table = materialize(table)
-    champion = table.filter("is_champion").first()["model"]
+    best = table.filter("is_champion").first()
+    champion = best["model"] if best else names[0]
     model = fit(data, champion)
-    model.write().overwrite().save(f"{out_dir}/champion")
-    table.write.mode("overwrite").parquet(f"{out_dir}/metrics")
-    oof.write.mode("overwrite").parquet(f"{out_dir}/out_of_fold")
-    return {"data": data, "oof": oof, "table": table, "champion": champion, "model": model}
+    model.write().save(f"{out_dir}/champion")
+    table.write.parquet(f"{out_dir}/metrics")
+    oof.write.parquet(f"{out_dir}/out_of_fold")
+    version = f"{champion}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}"
+    return {"data": data, "oof": oof, "table": table, "champion": champion, "model": model, "version": version}
 
 
-# One training per session and input folder: the jobs below that need the
-# champion (scoring, calibration, importances) reuse it instead of retraining.
+# One training per session and state of the training rows: the jobs below that
+# need the champion (scoring, calibration, importances) reuse it, and new or
+# changed matches lead to a new one.
 _TRAINED: dict = {}
 
 
 def trained_champion(spark: SparkSession, folder: str) -> dict:
-    key = (spark.sparkContext.applicationId, folder)
+    data = training_frame(spark, folder)
+    row = F.xxhash64("match_id", "match_date", LABEL, *[F.round(c, 6) for c in FEATURES])
+    key = (spark.sparkContext.applicationId, *data.agg(F.count(F.lit(1)), F.bit_xor(row)).first())
     if key not in _TRAINED:
-        out_dir = work_dir(spark, "win-model")
-        _TRAINED[key] = dict(train_and_select(spark, folder, out_dir), out_dir=out_dir)
+        _TRAINED[key] = select_and_save(data, work_dir(spark, "win-model"))
     return _TRAINED[key]
 
 
@@ -166,6 +182,50 @@ def train_win_model(spark: SparkSession, folder: str) -> DataFrame:
                                "is_champion")
 
 
+def learning_curve(spark: SparkSession, folder: str, steps: int = 8) -> DataFrame:
+    """How the champion's ROC area grows with its training matches: per step, from a tenth of them to all.
+
+    In every walk-forward fold the champion's kind of model is fitted on the
+    oldest part of the training rows and scored on these and on the test
+    block.  A fold with one outcome only on either side has no area and is
+    left out of the means.
+    """
+    res = trained_champion(spark, folder)
+    return curve_from(res["data"], res["champion"], steps)
+
+
+def curve_from(data: DataFrame, name: str, steps: int = 8) -> DataFrame:
+    blocks = data.filter(F.col("test_fold").isNotNull()).groupBy("test_fold").agg(
+        F.min("row_index"), F.min(LABEL), F.max(LABEL)).collect()  # one row per fold
+    both_from = data.groupBy(LABEL).agg(F.min("row_index").alias("i")).agg(F.max("i")).first()[0]
+    widest, smallest = 7 + 9 * (steps - 1), 7
+    plan = [(step, fold, max(1, start * (smallest + 9 * step) // widest), low != high)
+            for step in range(steps) for fold, start, low, high in blocks]
+    scored = []
+    for step, fold, rows, mixed in plan:
+        if not mixed or rows <= both_from:
+            continue
+        old = F.col("row_index") < rows
+        model = fit(data.filter(old), name)
+        parts = model.transform(data.filter(old | (F.col("test_fold") == fold)))
+        scored.append(positive_probability(parts).select(
+            F.concat_ws("#", F.lit(step), F.lit(fold), F.when(old, "train").otherwise("test")).alias("part"),
+            F.col("prob").alias("p"), F.col(LABEL).alias("label")))
+    grid = data.sparkSession.createDataFrame(
+        [(step, (smallest + 9 * step) / widest, sum(p[2] for p in plan if p[0] == step)) for step in range(steps)],
+        "step int, fraction double, train_rows long")
+    if not scored:
+        return grid.select("*", *[F.lit(None).cast("double").alias(c) for c in ("train_auc", "test_auc", "test_auc_std")])
+    counts = evaluation.score_counts(materialize(reduce(DataFrame.unionByName, scored)), key="part")
+    areas = counts.groupBy("part").agg((F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg")))
+                                        / (F.first("n_pos") * F.first("n_neg"))).alias("auc"))
+    on = lambda part: F.when(F.split("part", "#")[2] == part, F.col("auc"))
+    means = areas.groupBy(F.split("part", "#")[0].cast("int").alias("step")).agg(
+        F.avg(on("train")).alias("train_auc"), F.avg(on("test")).alias("test_auc"),
+        F.stddev_pop(on("test")).alias("test_auc_std"))
+    return grid.join(means, "step", "left")
+
+
 def fixture_features(t: Tables) -> DataFrame:
     """All eight model features for every logged prediction, as of its day (toss_bat = 0)."""
     req = t.predictions.select(F.col("prediction_id").alias("request_id"), "team_1", "team_2", "venue",
@@ -187,6 +247,7 @@ def score_with(model: PipelineModel, t: Tables, log_path: str | None = None,
         F.when(p >= 0.5, F.col("team_1")).otherwise(F.col("team_2")).alias("favourite"),
         confidence_band(100.0 * F.greatest(p, 1 - p)).alias("band"))
     if log_path:
+        out = materialize(out)
         out.withColumn("model_version", F.lit(model_version)).withColumn("scored_at", F.current_timestamp()).write.mode(
             "append").parquet(log_path)
     return out
@@ -195,7 +256,7 @@ def score_with(model: PipelineModel, t: Tables, log_path: str | None = None,
 def score_fixtures(spark: SparkSession, folder: str) -> DataFrame:
     """Score every logged fixture with the champion; scores are appended to a prediction log."""
     res = trained_champion(spark, folder)
-    return score_with(res["model"], Tables(spark, folder), f"{res['out_dir']}/prediction_log", res["champion"])
+    return score_with(res["model"], Tables(spark, folder), history_path(spark, "fixture-scores"), res["version"])
 
 
 def calibrate(oof_champion: DataFrame) -> DataFrame:

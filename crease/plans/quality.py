@@ -18,7 +18,7 @@ from crease.operators.sequence import running_totals
 from crease.plans import features, layers, scope
 from crease.plans.venues import equal_width_histogram
 from crease.schemas import BALL_POSITION
-from crease.session import materialize
+from crease.session import history_path, materialize
 from crease.sources.raw import Tables
 
 RAW_TABLES = [
@@ -73,8 +73,14 @@ def quality_report(t: Tables) -> DataFrame:
 
 
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold-layer data quality suite: violations and pass/fail per check."""
-    return quality_report(Tables(spark, folder))
+    """Gold-layer data quality suite: violations and pass/fail per check.
+
+    Whether the whole run passed is appended to one lasting history.
+    """
+    report = materialize(quality_report(Tables(spark, folder)))
+    dq_overall(report).withColumns({"run_at": F.current_timestamp(), "source": F.lit(folder)}).write.mode(
+        "append").parquet(history_path(spark, "quality"))
+    return report
 
 
 def dq_overall(report: DataFrame) -> DataFrame:
@@ -183,7 +189,7 @@ def profile_features(ft: DataFrame) -> DataFrame:
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per model feature: missing %, distinct values, zero variance, quartiles and IQR outliers."""
-    return profile_features(materialize(features.feature_table(spark, folder)))
+    return profile_features(materialize(features.build_feature_table(Tables(spark, folder))))
 
 
 def correlations(ft: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -202,19 +208,19 @@ def correlations(ft: DataFrame, names: list[str] | None = None) -> DataFrame:
 
 def corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every ordered pair of model features (one aggregate pass)."""
-    return correlations(materialize(features.feature_table(spark, folder)))
+    return correlations(materialize(features.build_feature_table(Tables(spark, folder))))
 
 
 def feature_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Thirty-bin histogram and mean of every model feature."""
-    long = materialize(features_long(features.feature_table(spark, folder)).filter(F.col("value").isNotNull()))
+    long = materialize(features_long(features.build_feature_table(Tables(spark, folder))).filter(F.col("value").isNotNull()))
     h = equal_width_histogram(long, "value", keys=["feature"])
     return h.select("feature", "bin", "bin_lower", "count", "mean")
 
 
 def dataset_card(spark: SparkSession, folder: str) -> DataFrame:
     """One-row card of the training set: rows, columns, date range and class balance."""
-    ft = features.feature_table(spark, folder)
+    ft = features.build_feature_table(Tables(spark, folder))
     return ft.agg(F.count(F.lit(1)).alias("rows"), F.lit(len(ft.columns)).alias("columns"),
                   F.min("match_date").alias("first_date"), F.max("match_date").alias("last_date"),
                   F.avg("team_1_win").alias("positive_share"))

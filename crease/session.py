@@ -67,6 +67,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(tempfile.mkdtemp(prefix=f"{name}-", dir=root), name)
 
 
+def history_path(spark: SparkSession, name: str) -> str:
+    """The table under the checkpoint root to which every run of a job appends, one per ``name``."""
+    return f"{checkpoint_root(spark).rstrip('/')}/history/{name}"
+
+
 def materialize(df):
     """Checkpoint ``df`` into the shared checkpoint folder and return the short-lineage copy.
 

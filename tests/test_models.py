@@ -70,3 +70,11 @@ def test_swapping_teams_mirrors_features(spark, sf01, trained):
     out = models.symmetry_check(trained["model"], Tables(spark, sf01)).toPandas()
     assert len(out) > 0 and out.asymmetry.between(0, 1).all()
     assert out.p_ab.between(0, 1).all() and out.p_ba.between(0, 1).all()
+
+
+def test_curve_ends_at_the_champions_area(trained):
+    rows = sorted(models.curve_from(trained["data"], trained["champion"], steps=3).collect())
+    assert [r["step"] for r in rows] == [0, 1, 2] and rows[-1]["fraction"] == 1.0
+    assert rows[0]["train_rows"] < rows[1]["train_rows"] < rows[2]["train_rows"]
+    champion = trained["table"].filter("is_champion").first()
+    assert abs(rows[-1]["test_auc"] - champion["roc_auc"]) < 0.02 and rows[-1]["test_auc"] > 0.5
