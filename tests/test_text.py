@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from crease.plans import players, scope, teams, text
+from crease.sources.raw import Tables
 from tests.oracle import assert_matches_sql, duck
 
 
@@ -62,3 +64,14 @@ def test_facts_agree_with_the_queries_they_come_from(spark, sf001):
     general = rows[rows.subject == "all"]
     assert set(general.figure) == {"matches", "teams"}
     assert set(asked[asked.isna()].index) <= set(general.question_id)
+
+
+def test_names_in_questions_match_sql(spark, sf001):
+    t = Tables(spark, sf001)
+    asked = t.questions.select(F.col("question_id").alias("msg_id"), "text")
+    got = text.ranked_mentions(asked, text.known_names(t)).select(
+        F.col("msg_id").alias("conv_id"), F.lit(0).alias("turn"), "kind", "name")
+    assert got.count() > 0
+    sql = text.ENTITY_MATCH_SQL.replace("conv_id, turn, text FROM conversations WHERE role = 'user' AND",
+                                        "question_id AS conv_id, 0 AS turn, text FROM questions WHERE")
+    assert_matches_sql(got, scope.SCOPED_TABLES_SQL + sql, sf001)
