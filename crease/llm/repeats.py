@@ -14,6 +14,8 @@ occurrences.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -21,8 +23,6 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.llm.common import complete_groups
-
 SEED = 24  # bytes hashed together
 LONGEST_RUN = 64  # windows
 SPAN = 1 << 16  # more than the length of any run
@@ -110,16 +110,17 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def earlier_spans(rows: Iterable[tuple[bytes, int, int, int]], window: int) -> list[tuple[int, int, int, int]]:
+def earlier_spans(rows: Iterable[tuple[bytes, int, int, int]], window: int) -> Iterator[tuple[int, int, int, int]]:
     """(doc, text id, start, end) of what smaller documents hold too; ``rows`` of one key, by ascending document.
 
-    A run that a smaller document has in full is settled at once, so copies
-    take no memory; only distinct runs enter the suffix array.
+    Rows are read once and in passing.  A run that a smaller document has in
+    full is settled at once, so copies take no memory however many there are;
+    only distinct runs enter the suffix array.
     """
-    out, first, places = [], {}, {}
+    first, places = {}, {}
     for text, doc, text_id, start in rows:
         if first.setdefault(text, doc) < doc:
-            out.append((doc, text_id, start, start + len(text)))
+            yield doc, text_id, start, start + len(text)
         else:
             places.setdefault(text, []).append((text_id, start))
     texts = list(first)
@@ -133,8 +134,8 @@ def earlier_spans(rows: Iterable[tuple[bytes, int, int, int]], window: int) -> l
                     held.setdefault(number, []).append((at, at + length))
         for number, spans in held.items():
             for begin, end in merged(spans):
-                out += [(docs[number], text_id, start + begin, start + end) for text_id, start in places[texts[number]]]
-    return out
+                for text_id, start in places[texts[number]]:
+                    yield docs[number], text_id, start + begin, start + end
 
 
 def _parts(batch: pd.DataFrame, most: int = 4_000_000) -> Iterator[pd.DataFrame]:
@@ -186,13 +187,14 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns, out = ["doc", "text_id", "place"], []
-        for group in complete_groups(batches, ["key"]):
-            if group["doc"][0] != group["doc"][-1]:
-                found = earlier_spans(zip(group["run"], *(group[c].tolist() for c in ("doc", "text_id", "start"))), window)
-                out += [(doc, text_id, start * SPAN + end - start) for doc, text_id, start, end in found]
-            if len(out) > 50_000:
-                yield pd.DataFrame(out, columns=columns)
-                out = []
+        rows = (row for batch in batches for row in zip(batch["key"].tolist(), batch["run"], *(
+            batch[c].tolist() for c in ("doc", "text_id", "start"))))
+        for _, group in groupby(rows, itemgetter(0)):
+            for doc, text_id, start, end in earlier_spans((row[1:] for row in group), window):
+                out.append((doc, text_id, start * SPAN + end - start))
+                if len(out) == 50_000:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
         yield pd.DataFrame(out, columns=columns, dtype="int64")
 
     same_key = Window.partitionBy("key")
