@@ -189,12 +189,17 @@ def key_tests(spark: SparkSession, out_dir: str) -> DataFrame:
     return results.withColumn("passed", F.col("violations") == 0)
 
 
-def build_gold_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Write the gold facts and marts under ``out_dir``, run key tests, return fact_matches."""
-    write_tables(gold_tables(Tables(spark, folder)), out_dir)
-    failed = key_tests(spark, out_dir).filter(~F.col("passed")).count()
+def write_gold(t: Tables, out_dir: str) -> None:
+    """Write the gold tables under ``out_dir``; a key that is null or repeated is an error."""
+    write_tables(gold_tables(t), out_dir)
+    failed = key_tests(t.spark, out_dir).filter(~F.col("passed")).count()
     if failed:
         raise ValueError(f"{failed} gold key tests failed under {out_dir}")
+
+
+def build_gold_to(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write the gold facts and marts under ``out_dir``, run key tests, return fact_matches."""
+    write_gold(Tables(spark, folder), out_dir)
     return spark.read.parquet(f"{out_dir}/fact_matches")
 
 

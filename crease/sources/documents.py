@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crease.schemas import schema
 from crease.sources.raw import Tables
 
 DELIVERY_DDL = (
@@ -272,6 +273,11 @@ def bronze_frames(docs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def as_declared(df: DataFrame, name: str) -> DataFrame:
+    """The columns of a landed table in their declared order and types."""
+    return df.select(*[F.col(field.name).cast(field.dataType) for field in schema(name)])
+
+
 def land_documents(spark: SparkSession, files: DataFrame, bronze_dir: str, keep: str = "latest") -> dict:
     """Land documents into the eight bronze tables under ``bronze_dir``, once per match id.
 
@@ -294,7 +300,7 @@ def land_documents(spark: SparkSession, files: DataFrame, bronze_dir: str, keep:
     frames = bronze_frames(docs)
     written = {}
     for name in [n for n in BRONZE_TABLES if n != "matches"] + ["matches"]:
-        df = frames[name]
+        df = as_declared(frames[name], name)
         held = _existing(spark, f"{bronze_dir}/{name}", ["match_id"])
         if held is not None:
             df = df.join(held, "match_id", "left_anti")

@@ -25,10 +25,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Tables:
     """Lazy accessor for the raw tables of one folder: ``Tables(spark, f).deliveries``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, given: dict[str, DataFrame] | None = None):
+        """``given`` tables are used in place of those of the folder."""
         self.spark = spark
         self.folder = folder
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(given or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
