@@ -174,9 +174,23 @@ def ball_rows(docs: DataFrame) -> DataFrame:
         "match_id", "innings_number", "over", (F.col("_b") + 1).cast("int").alias("ball_in_over"), "batting_team", "d")
 
 
+def last_replacement(text: Column) -> Column:
+    """The last entry (role, in, out, team) of a delivery's replacements, or null."""
+    def items(e):
+        value = F.trim(e["value"])
+        as_list = F.from_json(value, f"ARRAY<{REPLACEMENT_DDL}>")
+        as_one = F.array(F.from_json(value, REPLACEMENT_DDL))
+        chosen = F.when(value.startswith("["), as_list).otherwise(as_one)
+        return F.transform(F.coalesce(chosen, F.array()), lambda i: F.struct(
+            e["key"].alias("role"), i["in"].alias("in"), i["out"].alias("out"), i["team"].alias("team")))
+
+    entries = F.map_entries(F.from_json(text, "MAP<STRING, STRING>"))
+    return F.try_element_at(F.flatten(F.transform(entries, items)), F.lit(-1))
+
+
 def deliveries(docs: DataFrame) -> DataFrame:
-    """Bronze delivery rows (extras absent count 0)."""
-    b = ball_rows(docs)
+    """Bronze delivery rows (extras absent count 0), each with its last replacement."""
+    b = ball_rows(docs).withColumn("_last", last_replacement(F.col("d.replacements")))
     d = "d"
     return b.select(
         "match_id", "innings_number", "over", "ball_in_over", "batting_team",
@@ -188,7 +202,7 @@ def deliveries(docs: DataFrame) -> DataFrame:
           for k in ["byes", "legbyes", "noballs", "wides", "penalty"]],
         F.col(f"{d}.review.by").alias("review_by"), F.col(f"{d}.review.batter").alias("review_batter"),
         F.col(f"{d}.review.decision").alias("review_decision"), F.col(f"{d}.review.type").alias("review_type"),
-        F.col(f"{d}.replacements").alias("_replacements"),
+        *[F.col(f"_last.{k}").alias(f"replacement_{k}") for k in ["role", "in", "out", "team"]],
     )
 
 
@@ -214,24 +228,9 @@ def wickets(docs: DataFrame) -> DataFrame:
 
 def replacements(docs: DataFrame) -> DataFrame:
     """Per delivery with replacements: the last entry (keys in document order, lists in order)."""
-    b = ball_rows(docs).filter(F.col("d.replacements").isNotNull())
-    entries = F.map_entries(F.from_json(F.col("d.replacements"), "MAP<STRING, STRING>"))
-
-    def items(e):
-        value = F.trim(e["value"])
-        as_list = F.from_json(value, f"ARRAY<{REPLACEMENT_DDL}>")
-        as_one = F.array(F.from_json(value, REPLACEMENT_DDL))
-        chosen = F.when(value.startswith("["), as_list).otherwise(as_one)
-        return F.transform(F.coalesce(chosen, F.array()), lambda i: F.struct(
-            e["key"].alias("role"), i["in"].alias("in"), i["out"].alias("out"), i["team"].alias("team")))
-
-    flat = F.flatten(F.transform(entries, items))
-    r = b.select("match_id", "innings_number", "over", "ball_in_over", flat.alias("_all")).filter(
-        F.size("_all") > 0).select("match_id", "innings_number", "over", "ball_in_over",
-                                   F.element_at("_all", -1).alias("_last"))
-    return r.select("match_id", "innings_number", "over", "ball_in_over",
-                    F.col("_last.role").alias("replacement_role"), F.col("_last.in").alias("replacement_in"),
-                    F.col("_last.out").alias("replacement_out"), F.col("_last.team").alias("replacement_team"))
+    return deliveries(docs).filter(F.col("replacement_role").isNotNull()).select(
+        "match_id", "innings_number", "over", "ball_in_over",
+        *[f"replacement_{k}" for k in ["role", "in", "out", "team"]])
 
 
 def match_teams(docs: DataFrame) -> DataFrame:
@@ -257,15 +256,11 @@ def officials(docs: DataFrame) -> DataFrame:
 
 def bronze_frames(docs: DataFrame) -> dict[str, DataFrame]:
     """The eight bronze tables of a set of documents."""
-    d = deliveries(docs)
-    repl = replacements(docs)
-    pos = ["match_id", "innings_number", "over", "ball_in_over"]
-    d = d.drop("_replacements").join(repl, pos, "left")
     return {
         "matches": match_header(docs),
         "match_teams": match_teams(docs),
         "innings": innings_fold(docs),
-        "deliveries": d,
+        "deliveries": deliveries(docs),
         "wickets": wickets(docs),
         "powerplays": powerplays(docs),
         "player_of_match": player_of_match(docs),
