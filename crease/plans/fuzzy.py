@@ -85,7 +85,8 @@ def _rare_pairs(texts: DataFrame, frequency: DataFrame | None, key: str) -> Data
                                           F.explode(_letter_pairs(F.col("joined"))).alias("pair"))
     rows = rows.join(frequency, "pair", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     order = Window.partitionBy(key).orderBy("n", "pair")  # as small as one text
-    return rows.withColumn("at", F.row_number().over(order)).where(F.col("at") <= F.col("kept")).select(key, "length", "pair")
+    return rows.withColumn("at", F.row_number().over(order)).where(F.col("at") <= F.col("kept")).select(
+        key, "length", "pair")
 
 
 def candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
