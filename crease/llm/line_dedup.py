@@ -17,15 +17,16 @@ from crease.llm.common import staged
 
 SKETCH_ERROR = 0.2  # relative standard deviation of the sketch: 32 registers
 CLEAR = 3 * SKETCH_ERROR  # beyond this distance from the threshold an estimate is trusted
+NOT_BLANK = r"[^\s\p{Z}]"
 
 
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def site_lines(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
-    """(doc_id, site, line): a hash of each distinct trimmed line of at least ``min_chars`` characters."""
-    lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.trim(line)) >= min_chars)
+def site_lines(docs: DataFrame, site: str) -> DataFrame:
+    """(doc_id, site, line): a hash of each distinct trimmed line that is not blank."""
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(NOT_BLANK))
     return docs.select("doc_id", F.col(site).alias("site"),
                        F.explode(F.array_distinct(F.transform(lines, _line_hash))).alias("line"))
 
@@ -44,16 +45,17 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return clear.unionByName(near.join(exact, "line", "left_semi").select("line", "first_doc"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 12, site: str = "source") -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
     """Documents without the lines that appear on at least ``min_sites`` sites.
 
     Adds ``n_removed``, the number of removed lines.  Lines are compared
-    without their outer blanks; lines under ``min_chars`` characters are
-    never removed.  A row without a site counts for no site, and one without
-    an id keeps all its lines.  A null text stays null; a text may become
-    empty; repeated rows are treated alike; all other columns pass through.
+    without their outer blanks, however short they are; blank lines, which
+    part paragraphs, are never removed.  A row without a site counts for no
+    site, and one without an id keeps all its lines.  A null text stays null;
+    a text may become empty; repeated rows are treated alike; all other
+    columns pass through.
     """
-    lines = staged(site_lines(docs, site, min_chars), "site-lines")
+    lines = staged(site_lines(docs, site), "site-lines")
     drop = (
         lines.join(widespread_lines(lines, min_sites), "line").where(F.col("doc_id") != F.col("first_doc"))
         .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_drop"))

@@ -71,13 +71,13 @@ def test_line_dedup_matches_a_plain_version(spark):
     for i in range(600):
         site = f"s{rng.randrange(25)}"
         picked = [line for n, line in enumerate(pool) if rng.random() < n / 600]
-        rows.append((i, "\n".join([*picked, f"own line of document {i}", "short"]), site, "x"))
+        rows.append((i, "\n".join([*picked, f"own line of document {i}", "", "\t\r", "short", "-"]), site, "x"))
     sites, first = defaultdict(set), {}
     for doc, text, site, _ in rows:
         for line in text.split("\n"):
             sites[line].add(site)
             first.setdefault(line, doc)
-    expected = {doc: "\n".join(x for x in text.split("\n") if len(x) < 12 or len(sites[x]) < 10 or first[x] == doc)
+    expected = {doc: "\n".join(x for x in text.split("\n") if not x.strip() or len(sites[x]) < 10 or first[x] == doc)
                 for doc, text, _, _ in rows}
     docs = spark.createDataFrame(rows, DOCS)
     found = line_dedup.remove_boilerplate(docs, min_sites=10).collect()
