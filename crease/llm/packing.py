@@ -17,7 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm import simhash
 from crease.llm.common import per_text, staged
+from crease.session import materialize
 
 
 def pack(lengths: list[int], conflicts: list[int], capacity: int) -> list[tuple[int, int]]:
@@ -63,12 +65,13 @@ def _pack_shard(capacity: int):
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, length: str = "length", source: str = "source",
-                   copies: str = "copies", shard_rows: int = 4000) -> DataFrame:
+                   copies: str = "copies", digest: str = "digest", shard_rows: int = 4000) -> DataFrame:
     """Place every document in sequences of ``capacity`` units; one row per piece.
 
     ``docs`` has doc_id, the ``length`` of the document in any unit (words,
-    tokens or bytes), its ``source`` and ``copies``, an id shared by copies of
-    one text.  A document longer than a sequence is cut: its full pieces fill
+    tokens or bytes), its ``source``, ``copies``, an id shared by copies and
+    near copies of one text, and ``digest``, a number that tells texts with
+    one doc_id apart.  A document longer than a sequence is cut: its full pieces fill
     a sequence each and the rest is packed.  Result: ``sequence`` (unique
     name), ``slot`` in it, doc_id, ``piece``, and the ``start`` and ``length``
     of the piece in the document.
@@ -80,18 +83,18 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, length: str = "length"
     with nothing; a repeated row is the same document and is packed once.
     """
     units = docs.select("doc_id", F.col(length).cast("long").alias("total"), F.col(source).alias("source"),
-                        F.col(copies).alias("copies")).where(F.col("total") > 0)
+                        F.col(copies).alias("copies"), F.col(digest).alias("digest")).where(F.col("total") > 0)
     units = staged(units.distinct(), "packing-units")
     shards = max(1, -(-units.count() // shard_rows))
     pieces = units.select(
-        "doc_id", "source", "copies", "total",
+        "doc_id", "source", "copies", "digest", "total",
         F.posexplode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(capacity).cast("long"))).alias("piece", "start"),
     ).withColumn("length", F.least(F.col("total") - F.col("start"), F.lit(capacity)).cast("long"))
     columns = ["doc_id", "piece", "start", "length", "source"]
     full = pieces.where(F.col("length") == capacity).select(
         F.concat_ws("-", F.lit("full"), F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), F.col("piece"),
-                    F.hex(F.xxhash64("copies", "total"))).alias("sequence"), F.lit(0).alias("slot"), *columns)
-    shard = F.pmod(F.xxhash64("doc_id", "copies", "total"), F.lit(shards)).alias("shard")
+                    F.hex(F.xxhash64("digest", "total"))).alias("sequence"), F.lit(0).alias("slot"), *columns)
+    shard = F.pmod(F.xxhash64("doc_id", "digest", "total"), F.lit(shards)).alias("shard")
     types = dict(docs.dtypes)
     packed = (
         pieces.where(F.col("length") < capacity).select(shard, *columns, "copies")
@@ -103,12 +106,17 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, length: str = "length"
     return packed.unionByName(full)
 
 
-def _words_and_copy(text: bytes) -> tuple[int, int]:
+def _measure(text: bytes) -> tuple[int, int, int]:
     words = text.lower().split()
-    return len(words), xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)
+    return len(words), xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63), simhash.fingerprint(text)
 
 
 def packing_input(docs: DataFrame) -> DataFrame:
-    """doc_id, source, the length in words and a copy group: texts equal but for A-Z case and spacing share one."""
-    measured = per_text(_words_and_copy, "length long, copies long")("text")
-    return docs.select("doc_id", "source", measured.alias("m")).select("doc_id", "source", "m.length", "m.copies")
+    """doc_id, source, the length in words, a digest of the words and a copy group, which near duplicates share.
+
+    Groups are formed over digests, so documents without an id belong to them too.
+    """
+    measured = per_text(_measure, "length long, digest long, fingerprint long")("text")
+    marked = materialize(docs.select("doc_id", "source", measured.alias("m")).select("doc_id", "source", "m.*"))
+    return simhash.with_component(marked, "digest").select(
+        "doc_id", "source", "length", "digest", F.col("component_id").alias("copies"))

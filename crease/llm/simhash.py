@@ -213,6 +213,18 @@ def links_within(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(link, "u long, v long")
 
 
+def with_component(marked: DataFrame, node: str = "doc_id", max_bits: int = 4) -> DataFrame:
+    """Add ``component_id`` to rows with a ``fingerprint``: the smallest ``node``, a number, reachable over links.
+
+    ``marked`` is read twice and should be materialized.
+    """
+    distinct = materialize(marked.groupBy("fingerprint").agg(F.min(node).alias("node")))
+    components = connected_components(links_within(distinct.where(F.col("node").isNotNull()), max_bits))
+    named = distinct.join(components, "node", "left").select(
+        F.col("fingerprint").alias("_fp"), F.coalesce("component", "node").alias("component_id"))
+    return marked.join(named, F.col("fingerprint") == F.col("_fp")).drop("_fp")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row: the smallest doc_id reachable over links.
 
@@ -222,11 +234,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     and a group of only such rows has a null component.
     """
     marked = materialize(with_fingerprint(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"))
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(links_within(distinct.where(F.col("node").isNotNull()), max_bits))
-    named = distinct.join(components, "node", "left").select(
-        F.col("fingerprint").alias("_fp"), F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, F.col("fingerprint") == F.col("_fp")).drop("_fp")
+    return with_component(marked, max_bits=max_bits)
 
 
 def fingerprint_text(column: str = "fingerprint"):

@@ -154,7 +154,7 @@ def test_packing_covers_every_word_without_conflicts(spark):
     docs = spark.createDataFrame(rows + [(900, LONG, "a", "x"), *ODD], DOCS)
     units = packing.packing_input(docs)
     placed = packing.pack_documents(units, capacity=512, shard_rows=100).collect()
-    length = {(r.doc_id, r.copies): r.length for r in units.collect() if r.length}
+    length = {(r.doc_id, r.digest): r.length for r in units.collect() if r.length}
     covered, held = Counter(), defaultdict(list)
     for r in placed:
         covered[r.doc_id] += r.length
@@ -166,3 +166,16 @@ def test_packing_covers_every_word_without_conflicts(spark):
         sources = [r.source for r in group if r.source]
         assert len(sources) == len(set(sources))
     assert packing.pack_documents(units.limit(0)).count() == 0
+
+
+def test_near_copies_share_no_sequence(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(40):  # pairs that differ in their last word, from different sources, half of them without ids
+        text = " ".join(f"w{rng.randrange(10**6)}" for _ in range(400))
+        rows += [(None if i % 2 else 2 * i + k, f"{text} end{k}", f"s{i}-{k}", str(i)) for k in range(2)]
+    units = packing.packing_input(spark.createDataFrame(rows, DOCS))
+    placed = packing.pack_documents(units, capacity=4010).collect()
+    pairs = Counter((r.sequence, r.source.split("-")[0]) for r in placed)
+    assert len(placed) == 80 and max(pairs.values()) == 1
+    assert len({r.sequence for r in placed}) < 20
