@@ -89,9 +89,9 @@ def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return ids, values
 
 
-def train_scorer(texts: list[bytes], bad: np.ndarray, epochs: int = 8, rate: float = 0.5) -> np.ndarray:
-    """Logistic regression with soft labels, by stochastic gradient descent with a step per weight."""
-    rows = [hashed_features(text) for text in texts]
+def train_scorer(rows: list[tuple[np.ndarray, np.ndarray]], bad: np.ndarray, epochs: int = 8,
+                 rate: float = 0.5) -> np.ndarray:
+    """Logistic regression on hashed features with soft labels, by stochastic gradient descent with a step per weight."""
     weights, seen = np.zeros(1 << BUCKET_BITS), np.full(1 << BUCKET_BITS, 1e-3)
     rng = np.random.default_rng(0)
     for _ in range(epochs):
@@ -115,10 +115,10 @@ class Scorer:
         return float(1 / (1 + np.exp(np.clip(values @ self.weights[ids], -30, 30))))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 5000, text_bytes: int = 20_000) -> Scorer:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 5000) -> Scorer:
     """Estimate the labellers over all documents, then train on at most ``sample`` of them, picked by a hash.
 
-    Of a longer training text ``text_bytes`` bytes are used.
+    Whole texts are used: tasks hash them, and only the features of the picked documents are collected.
     ``labels`` (doc_id, quality, toxic) is one labeller among the others and
     may be empty.
     """
@@ -137,11 +137,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 5000, text_bytes: int
     chance = {tuple(map(int, row)): float(p) for row, p in zip(table[list(votes)].to_numpy(), posterior)}
     picked = voted.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(sample).withColumnRenamed("doc_id", "_id")
-    rows = docs.select("doc_id", F.substring(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), 1, text_bytes).alias("text")).join(
-        F.broadcast(picked), F.col("doc_id") == F.col("_id"))
-    examples = rows.select("doc_id", "text", *votes).limit(2 * sample).toPandas().sort_values("doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id"))
+    hashed = per_text(hashed_features, "ids array<long>, values array<double>")("text")
+    examples = rows.select("doc_id", *votes, hashed.alias("_f")).select("doc_id", *votes, "_f.*").limit(
+        2 * sample).toPandas().sort_values("doc_id")
     bad = np.array([chance[tuple(map(int, row))] for row in examples[list(votes)].to_numpy()])
-    return Scorer(train_scorer([bytes(text) for text in examples["text"]], bad))
+    features_of = [(np.asarray(ids, np.int64), np.asarray(values, float))
+                   for ids, values in zip(examples["ids"], examples["values"])]
+    return Scorer(train_scorer(features_of, bad))
 
 
 def classify(docs: DataFrame, scorer: Scorer, threshold: float = 0.5) -> DataFrame:

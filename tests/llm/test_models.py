@@ -115,3 +115,18 @@ def test_weak_labels_train_a_scorer(spark):
     assert [r.kept for r in found if r.doc_id in (900, 901)] == [False, False]
     empty = quality_classifier.fit(docs.limit(0), labels)
     assert quality_classifier.classify(docs.limit(0), empty).count() == 0
+
+
+def test_scorer_learns_from_the_end_of_long_texts(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(20_000)]
+
+    def text(bad):  # all begin with 24,500 clean bytes; bad ones then shout and use signs
+        rest = rng.choices(words, k=3500)
+        return " ".join(rng.choices(words, k=3500) + ([word.upper() + "#%" for word in rest] if bad else rest))
+
+    rows = [(i, text(i % 5 == 0), "x") for i in range(200)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    found = quality_classifier.classify(docs, quality_classifier.fit(docs.where("doc_id < 120"), labels)).collect()
+    assert np.mean([r.kept == (r.doc_id % 5 != 0) for r in found if r.doc_id >= 120]) > 0.97
