@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import (decontaminate, language_id, line_dedup, packing, quality_classifier, quality_rules, repeats,
-                        simhash, token_counts, url_filter)
-from crease.llm.common import read_table
+from crease.llm import (decontaminate, language_id, line_dedup, minhash, packing, quality_classifier, quality_rules,
+                        repeats, simhash, token_alignment, token_counts, url_filter, vector_codes)
+from crease.llm.common import read_table, staged
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +79,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document among those that share four fifths of their shingles; the first of a group is kept."""
+    groups = minhash.near_duplicate_groups(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def vector_codes_with_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, what the coding loses on it and on all vectors of its label, and the codebooks' digest."""
+    coded, books = vector_codes.compress(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    coded = staged(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(sha256(books.decimals().encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer go together in every document."""
+    return token_alignment.align_documents(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
