@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from zlib import crc32
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from crease.llm.common import per_text
 SIZES = (2, 3, 4)  # bytes per n-gram
 BUCKET_BITS = 15
 CHUNK = 1 << 20  # bytes looked up at a time
+PIECE = 60  # bytes of the short pieces that make short texts familiar
 
 
 def buckets(text: bytes) -> np.ndarray:
@@ -36,6 +39,21 @@ def buckets(text: bytes) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint32)
 
 
+def bucket_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur in a whole text, in order, and how often."""
+    text, total = text.lower(), np.zeros(1 << BUCKET_BITS, np.int64)
+    for first in range(0, len(text), CHUNK):
+        total += np.bincount(buckets(text[first:first + CHUNK + max(SIZES) - 1]), minlength=len(total))
+    ids = np.flatnonzero(total)
+    return ids, total[ids]
+
+
+def example(text: bytes) -> tuple[np.ndarray, ...]:
+    """What training needs of a text: the bucket counts of all of it and of one short piece, picked by its content."""
+    begin = crc32(text) % max(len(text) - PIECE, 1)
+    return *bucket_counts(text), *bucket_counts(text[begin:begin + PIECE])
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Scores per bucket and language, and what turns them into calibrated probabilities."""
@@ -46,26 +64,20 @@ class LanguageModel:
     sharpness: float = 1.0
     threshold: float = 0.0
 
-    def logits(self, text: bytes) -> np.ndarray:
-        text = text.lower()
-        total, count = np.zeros(1 << BUCKET_BITS), 0
-        for first in range(0, len(text), CHUNK):
-            ids = buckets(text[first:first + CHUNK + max(SIZES) - 1])
-            total += np.bincount(ids, minlength=len(total))
-            count += len(ids)
-        return total @ self.scores / max(count, 1) + self.bias
+    def logits(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return counts @ self.scores[ids] / max(counts.sum(), 1) + self.bias
 
     def predict(self, text: bytes) -> tuple[str, float]:
         """The likeliest language and its calibrated probability."""
-        odds = self.sharpness * self.logits(text)
+        odds = self.sharpness * self.logits(*bucket_counts(text))
         odds = np.exp(odds - odds.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
 
 
-def train(texts: list[bytes], languages: list[str], width: int = 16, epochs: int = 4, rate: float = 1.0,
+def train(texts: list[tuple[np.ndarray, ...]], languages: list[str], width: int = 16, epochs: int = 4, rate: float = 1.0,
           precision: float = 0.99, seed: int = 0) -> LanguageModel:
-    """Train on four fifths of the examples and calibrate on the rest.
+    """Train on four fifths of the texts, given as ``example`` describes them, and calibrate on the rest.
 
     Each text is used whole and as one short piece, so that short texts are
     familiar.  Calibration picks the sharpness of the softmax with the best
@@ -77,16 +89,10 @@ def train(texts: list[bytes], languages: list[str], width: int = 16, epochs: int
     rng = np.random.default_rng(seed)
     examples, answers = [], []
 
-    def piece(text: bytes) -> bytes:
-        begin = int(rng.integers(0, max(len(text) - 60, 1)))
-        return text[begin:begin + 60]
-
     order = rng.permutation(len(texts))
     held = order[:len(texts) // 5]
     for i in order[len(texts) // 5:]:
-        text = texts[i].lower()
-        for part in (text, piece(text)):
-            ids, counts = np.unique(buckets(part), return_counts=True)
+        for ids, counts in (texts[i][:2], texts[i][2:]):
             if len(ids):
                 examples.append((ids, (counts / counts.sum()).astype(np.float32)))
                 answers.append(names.index(languages[i]))
@@ -109,7 +115,7 @@ def train(texts: list[bytes], languages: list[str], width: int = 16, epochs: int
     model = LanguageModel(names, (embedding @ weights).astype(np.float64), bias)
     if not len(held):
         return model
-    logits = np.array([model.logits(part) for i in held for part in (texts[i], piece(texts[i]))])
+    logits = np.array([model.logits(*part) for i in held for part in (texts[i][:2], texts[i][2:])])
     truth = np.array([names.index(languages[i]) for i in held for _ in range(2)])
 
     def loss(sharpness: float) -> float:
@@ -127,19 +133,22 @@ def train(texts: list[bytes], languages: list[str], width: int = 16, epochs: int
     return LanguageModel(names, model.scores, bias, float(sharpness), threshold)
 
 
-def fit(docs: DataFrame, sample: int = 3000, text_chars: int = 3_000) -> LanguageModel | None:
-    """Train on at most ``sample`` rows (doc_id, text, lang), picked by a hash of the id; None without any.
+def fit(docs: DataFrame, sample: int = 3000) -> LanguageModel | None:
+    """Train on at most ``sample`` documents (doc_id, text, lang), picked by a hash of the id; None without any.
 
-    Of a longer training text ``text_chars`` characters are used.
+    Whole texts are counted in the tasks, and only their bucket counts, of a fixed greatest size, are collected.
     """
     usable = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     picked = usable.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(sample)
-    rows = usable.join(F.broadcast(picked), F.col("doc_id") == F.col("_id"), "left_semi").select(
-        "doc_id", F.substring("text", 1, text_chars).cast("binary").alias("text"), "lang").limit(2 * sample).toPandas()
+    measured = per_text(lambda text: (crc32(text), *example(text)), "digest long," + ",".join(
+        f"{part} array<int>" for part in ("ids", "counts", "piece_ids", "piece_counts")))
+    rows = usable.join(F.broadcast(picked), F.col("doc_id") == F.col("_id"), "left_semi").limit(2 * sample).select(
+        "doc_id", "lang", measured("text").alias("m")).select("doc_id", "lang", "m.*").toPandas()
     if rows.empty:
         return None
-    rows = rows.sort_values(["doc_id", "text"])
-    return train([bytes(text) for text in rows["text"]], rows["lang"].tolist())
+    rows = rows.sort_values(["doc_id", "digest", "lang"])
+    parts = rows[["ids", "counts", "piece_ids", "piece_counts"]].itertuples(index=False, name=None)
+    return train([tuple(np.asarray(part, np.int64) for part in row) for row in parts], rows["lang"].tolist())
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str | Column = "text") -> DataFrame:

@@ -44,10 +44,23 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    """The languages differ only after a long common beginning."""
+    rng = random.Random(2)
+    kinds = {"xa": ["ba", "do"], "xb": ["ri", "te"]}
+    begin = sentence(rng, ["mu", "lo"]) * 40
+    rows = [(i, begin + " ".join(sentence(rng, kinds[lang]) for _ in range(20)), lang)
+            for i, lang in enumerate(rng.choices(list(kinds), k=120))]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    ends = spark.createDataFrame([(i, sentence(rng, kinds[lang]), lang) for i, lang in enumerate(["xa", "xb"] * 20)],
+                                 "doc_id long, text string, lang string")
+    assert all(r.lang_pred == r.lang for r in language_id.identify(ends, model).collect())
+
+
 def test_languages_of_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "12 !? ½", "x"), (4, "é", None), (5, "ab " * 500_000, "x"), (None, "ab", "x")]
     docs = spark.createDataFrame(rows, DOCS)
-    trained = language_id.train([b"ab ab", b"cd cd"] * 10, ["xa", "xb"] * 10)
+    trained = language_id.train([language_id.example(text) for text in (b"ab ab", b"cd cd")] * 10, ["xa", "xb"] * 10)
     found = language_id.identify(docs, trained).collect()
     assert [r.lang_pred == "und" for r in found] == [True, True, True, False, False, False]
     assert found[4].lang_pred == "xa"
