@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.functions.times import utc
 from crease.operators.sequence import running_totals
 from crease.plans import features, scope
 from crease.plans.evaluation import probability_bin
@@ -185,11 +186,10 @@ NEW_MATCHES = 50.0
 
 def retrain_decision(t: Tables, last_trained_at: dt.datetime, as_of: dt.datetime, drift_alert: bool) -> DataFrame:
     kept = scope.kept_matches(t)
-    trained = F.lit(last_trained_at).cast("timestamp")
-    now = F.lit(as_of).cast("timestamp")
-    new = kept.filter((F.col("match_date") > F.to_date(trained)) & (F.col("match_date") <= F.to_date(now))).agg(
+    trained, now = utc(last_trained_at), utc(as_of)
+    new = kept.filter((F.col("match_date") > F.lit(trained.date())) & (F.col("match_date") <= F.lit(now.date()))).agg(
         F.count(F.lit(1)).cast("double").alias("value"))
-    age = (now.cast("double") - trained.cast("double")) / 86400.0
+    age = F.lit((now - trained).total_seconds() / 86400.0)
     rows = (
         new.select(F.lit("new_matches").alias("condition"), "value", F.lit(NEW_MATCHES).alias("threshold"))
         .unionByName(new.select(F.lit("model_age").alias("condition"), age.alias("value"),

@@ -185,7 +185,11 @@ def _features_base(t: Tables):
 
 # --------------------------------------------------------------------------- feature table
 def build_feature_table(t: Tables) -> DataFrame:
-    fm, hist = _features_base(t)
+    return features_from(*_features_base(t))
+
+
+def features_from(fm: DataFrame, hist: DataFrame) -> DataFrame:
+    """The feature table of the matches ``fm``, given the history totals over them."""
     form = rolling_team_stats(fm).cache()
     f1 = form.select("match_id", F.col("team").alias("team_1"), F.col("form_last5").alias("f5_1"),
                      F.col("form_last10").alias("f10_1"), F.col("momentum").alias("m_1"))

@@ -92,24 +92,22 @@ def fact_ball_rows(t: Tables, kept: DataFrame) -> DataFrame:
     )
 
 
-def batting_mart(t: Tables, kept: DataFrame) -> DataFrame:
+def batting_figures(t: Tables, kept: DataFrame) -> DataFrame:
+    """Per match and batter: team, runs, legal balls and whether the batter was out."""
     b = scope.balls(t, kept, ["match_id", "innings_number", "over", "ball_in_over", "batting_team", "batter",
                               "runs_batter"])
-    per = b.groupBy("match_id", "batter").agg(
+    outs = scope.dismissals(t, kept).select(*BALL_POSITION, F.col("player_out").alias("batter")).distinct().withColumn(
+        "_out", F.lit(1))
+    return b.join(outs, BALL_POSITION + ["batter"], "left").groupBy("match_id", "batter").agg(
         F.min("batting_team").alias("team"),
         F.sum("runs_batter").cast("long").alias("match_runs"),
         F.sum("is_legal").cast("long").alias("balls_faced"),
-    )
-    outs = scope.dismissals(t, kept).select(*BALL_POSITION, F.col("player_out").alias("batter"))
-    dismissed = (
-        b.select(*BALL_POSITION, "batter").join(outs, BALL_POSITION + ["batter"])
-        .select("match_id", "batter").distinct().withColumn("was_dismissed", F.lit(1))
-    )
-    per = (
-        per.join(dismissed, ["match_id", "batter"], "left")
-        .withColumn("was_dismissed", F.coalesce("was_dismissed", F.lit(0)))
-        .join(kept.select("match_id", "match_date"), "match_id")
-    )
+        F.coalesce(F.max("_out"), F.lit(0)).alias("was_dismissed"),
+    ).join(kept.select("match_id", "match_date"), "match_id")
+
+
+def batting_careers(per: DataFrame) -> DataFrame:
+    """Add to each batter's match figures the career totals before that match."""
     ran = running_totals(per, ["batter"], ["match_date", "match_id"], ["match_runs", "was_dismissed"])
     first = F.col("pos") == 0
     return ran.select(
@@ -120,14 +118,23 @@ def batting_mart(t: Tables, kept: DataFrame) -> DataFrame:
     )
 
 
-def bowling_mart(t: Tables, kept: DataFrame) -> DataFrame:
+def batting_mart(t: Tables, kept: DataFrame) -> DataFrame:
+    return batting_careers(batting_figures(t, kept))
+
+
+def bowling_figures(t: Tables, kept: DataFrame) -> DataFrame:
+    """Per match and bowler: runs conceded, legal balls and wickets."""
     b = scope.balls_with_dismissal(t, kept, ["match_id", "innings_number", "over", "ball_in_over", "bowler",
                                              "runs_total"])
-    per = b.groupBy("match_id", "bowler").agg(
+    return b.groupBy("match_id", "bowler").agg(
         F.sum("runs_total").cast("long").alias("runs_conceded"),
         F.sum("is_legal").cast("long").alias("legal_deliveries"),
         F.sum("is_wicket").cast("long").alias("match_wickets"),
     ).join(kept.select("match_id", "match_date"), "match_id")
+
+
+def bowling_careers(per: DataFrame) -> DataFrame:
+    """Add to each bowler's match figures the career wickets before that match."""
     ran = running_totals(per, ["bowler"], ["match_date", "match_id"], ["match_wickets"])
     return ran.select(
         "match_id", "match_date", "bowler", "runs_conceded", "legal_deliveries", "match_wickets",
@@ -135,7 +142,12 @@ def bowling_mart(t: Tables, kept: DataFrame) -> DataFrame:
     )
 
 
-def team_form_mart(t: Tables, kept: DataFrame) -> DataFrame:
+def bowling_mart(t: Tables, kept: DataFrame) -> DataFrame:
+    return bowling_careers(bowling_figures(t, kept))
+
+
+def team_results(t: Tables, kept: DataFrame) -> DataFrame:
+    """Per match and team: its date and result score, 1 won, 0.5 neither, 0 lost."""
     teams = scope.match_teams(t, kept).join(
         kept.select("match_id", "match_date", "winner", "result_type"), "match_id")
     score = (
@@ -143,8 +155,12 @@ def team_form_mart(t: Tables, kept: DataFrame) -> DataFrame:
         .when(F.col("result_type").isin("tie", "no result"), F.lit(0.5))
         .otherwise(F.lit(0.0))
     )
-    rows = teams.select("match_id", "team", "match_date", score.cast("decimal(2,1)").alias("is_win"))
-    rows = running_totals(rows, ["team"], ["match_date", "match_id"])
+    return teams.select("match_id", "team", "match_date", score.cast("decimal(2,1)").alias("is_win"))
+
+
+def team_form_from(results: DataFrame) -> DataFrame:
+    """Add to each team's results the win rate over its five previous matches."""
+    rows = running_totals(results, ["team"], ["match_date", "match_id"])
     stats = trailing_join(rows, rows.select("team", "pos", "is_win"), ["team"], "pos", 5,
                           [F.avg(F.col("is_win").cast("double")).alias("_avg"), F.count(F.lit(1)).alias("_n")])
     return stats.select(
@@ -154,6 +170,10 @@ def team_form_mart(t: Tables, kept: DataFrame) -> DataFrame:
     )
 
 
+def team_form_mart(t: Tables, kept: DataFrame) -> DataFrame:
+    return team_form_from(team_results(t, kept))
+
+
 def gold_tables(t: Tables) -> dict[str, DataFrame]:
     kept = scope.kept_matches(t).cache()
     return {

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions.cricket import correlation
+from crease.functions.times import utc
 from crease.operators.sequence import running_totals
 from crease.plans import features, layers, scope
 from crease.plans.venues import equal_width_histogram
@@ -242,7 +243,7 @@ def freshness_at(t: Tables, as_of: dt.datetime) -> DataFrame:
             F.lit("match_files").alias("asset"), "latest"))
     )
     sla = F.create_map(*[x for k, v in FRESHNESS_SLA_DAYS.items() for x in (F.lit(k), F.lit(v))])
-    age = (F.lit(as_of).cast("timestamp").cast("double") - F.col("latest").cast("double")) / 86400.0
+    age = (F.lit(utc(as_of).timestamp()) - F.col("latest").cast("double")) / 86400.0
     out = latest.select("asset", "latest", age.alias("age_days"), sla[F.col("asset")].alias("sla_days"))
     status = F.when(F.col("latest").isNull(), "MISSING").when(F.col("age_days") <= F.col("sla_days"), "PASS").otherwise(
         "WARN")
@@ -251,7 +252,7 @@ def freshness_at(t: Tables, as_of: dt.datetime) -> DataFrame:
 
 def freshness(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Age of the newest data of each source against its service level (as of ``as_of``, default now)."""
-    return freshness_at(Tables(spark, folder), as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return freshness_at(Tables(spark, folder), as_of or dt.datetime.now(dt.timezone.utc))
 
 
 def freshness_rollup(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from crease.plans import features, layers
 from crease.schemas import schema
 from crease.session import work_dir
 from crease.sources import documents
-from crease.sources.bronze import LANDED_TABLES
+from crease.sources.bronze import LANDED_TABLES, read_if_exists
 from crease.sources.raw import Tables
 
 
@@ -20,6 +20,24 @@ def bronze_tables(spark: SparkSession, folder: str, bronze_dir: str) -> Tables:
                                   for name in LANDED_TABLES})
 
 
+def standing_bronze(spark: SparkSession, raw: Tables, warehouse_dir: str) -> str:
+    """The folder of the warehouse's bronze tables, filled with the match tables of ``raw`` if there is none yet.
+
+    The folder is noted in the warehouse only after all tables are copied, so a
+    copy that breaks off is never taken for a filled one; the next run starts afresh.
+    """
+    noted = read_if_exists(spark, f"{warehouse_dir}/bronze_folder", "folder string")
+    row = noted.first() if noted is not None else None
+    if row is not None:
+        return row.folder
+    bronze_dir = f"{warehouse_dir}/bronze/{uuid.uuid4().hex}"
+    for name in LANDED_TABLES:
+        raw.get(name).write.parquet(f"{bronze_dir}/{name}")
+    spark.createDataFrame([(bronze_dir,)], "folder string").coalesce(1).write.mode("append").parquet(
+        f"{warehouse_dir}/bronze_folder")
+    return bronze_dir
+
+
 def refresh_warehouse_to(spark: SparkSession, folder: str, warehouse_dir: str) -> DataFrame:
     """Land the documents of ``folder`` in the warehouse, rebuild its layers and return the feature table.
 
@@ -31,10 +49,8 @@ def refresh_warehouse_to(spark: SparkSession, folder: str, warehouse_dir: str) -
     ``<warehouse_dir>/runs``, so readers of an earlier run are not disturbed,
     and stops with an error if a gold key is null or repeated.
     """
-    bronze_dir, run_dir = f"{warehouse_dir}/bronze", f"{warehouse_dir}/runs/{uuid.uuid4().hex}"
-    raw = Tables(spark, folder)
-    for name in LANDED_TABLES:
-        raw.get(name).write.mode("ignore").parquet(f"{bronze_dir}/{name}")
+    run_dir, raw = f"{warehouse_dir}/runs/{uuid.uuid4().hex}", Tables(spark, folder)
+    bronze_dir = standing_bronze(spark, raw, warehouse_dir)
     documents.land_documents(spark, raw.match_files, bronze_dir)
     landed = bronze_tables(spark, folder, bronze_dir)
     layers.write_tables(layers.silver_tables(landed), f"{run_dir}/silver")

@@ -78,12 +78,12 @@ BALL_COLUMNS = [
 def balls(t: Tables, kept: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct delivery rows of kept matches with canonical ``batting_team`` and ``is_legal``.
 
-    Rows equal on the ball key are copies, so one row per key is kept.
+    Rows equal on the ball key are copies, so distinct rows of any columns beside the key are one per ball.
     """
     cols = columns or BALL_COLUMNS
     needed = list(dict.fromkeys(BALL_KEY + cols + ["extras_wides", "extras_noballs"]))
     d = t.deliveries.select(*needed).join(kept.select("match_id"), "match_id", "left_semi")
-    d = d.dropDuplicates(BALL_KEY)
+    d = d.distinct()
     if "batting_team" in needed:
         d = canonicalize(d, t.team_aliases, "batting_team")
     d = d.withColumn("is_legal", legal_ball(F.col("extras_wides"), F.col("extras_noballs")))

@@ -1,9 +1,11 @@
 import datetime as dt
 import math
+import time
 
 import pytest
 
 from crease.plans import drift, quality, scope
+from crease.sources.raw import Tables
 from tests.oracle import assert_matches_sql, duck
 
 
@@ -64,3 +66,17 @@ def test_retrain_conditions(spark, sf001):
     assert rows["new_matches"]["value"] == new
     assert rows["drift_alert"]["met"] is False
     assert rows["any"]["value"] == sum(rows[k]["met"] for k in ["model_age", "new_matches", "drift_alert"])
+
+
+def test_new_matches_do_not_depend_on_the_machine_zone(spark, sf001, monkeypatch):
+    day = duck(sf001).execute(scope.SCOPED_TABLES_SQL + "SELECT max(match_date) FROM kept").fetchone()[0]
+    as_of = dt.datetime(day.year, day.month, day.day)
+    decide = lambda: drift.retrain_decision(Tables(spark, sf001), as_of - dt.timedelta(days=900), as_of, False).collect()
+    plain = decide()
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        assert decide() == plain
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -75,3 +76,19 @@ def test_quantiles_where_most_rows_share_a_value(spark):
     rows = spark.createDataFrame([("x", v) for v in values], "feature string, value double")
     found = {r.p: r.q for r in quality.exact_quantiles(rows, [0.0, 0.25, 0.7, 0.75, 1.0]).collect()}
     assert found == pytest.approx({p: float(np.quantile(values, p)) for p in found})
+
+
+def test_ages_do_not_depend_on_the_machine_zone(spark, odd, monkeypatch):
+    noon = dt.datetime(2026, 12, 31, 12)
+    ages = {r.asset: r.age_days for r in quality.freshness(spark, odd, noon).collect()}
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert {r.asset: r.age_days for r in quality.freshness(spark, odd, noon).collect()} == ages
+        zoned = noon.replace(tzinfo=dt.timezone.utc)
+        assert {r.asset: r.age_days for r in quality.freshness(spark, odd, zoned).collect()} == ages
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    newest = duck(odd).execute("SELECT epoch(max(received_at)) FROM feed_events").fetchone()[0]
+    assert ages["feed_events"] == pytest.approx((dt.datetime(2026, 12, 31, 12, tzinfo=dt.timezone.utc).timestamp() - newest) / 86400)
