@@ -11,6 +11,7 @@ by token, and each sets the shift for the next stretch.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -18,7 +19,6 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ BLANK = "▁"  # how pieces write a blank
 
 # A chunk ends where a blank follows a visible character: no token of either tokenizer crosses such a place.
 # A blank at the very end stays with its chunk.
-CHUNK_END = regex.compile(r"(?<=[^\s\x1c-\x1f\x85]) (?!\Z)")
+CHUNK_END = re.compile(r"(?<=\S) (?!\Z)")
 
 
 def groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, bool]]:
@@ -95,39 +95,72 @@ class TokenizerPair:
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(BLANK, " ").encode()
                         for i, piece in enumerate(pieces)]
         self.chunked = not any(BLANK in piece.lstrip(BLANK) for piece in pieces)
-        self.known: dict[str, tuple | None] = {}
+        self.known: dict[str, tuple[int, int, str, bytes]] = {}
 
-    def encode(self, text: str) -> tuple | None:
-        """(ids, token lengths) of a blank and ``text`` in both, or None where their bytes are not those of the text."""
+    def encode(self, text: str) -> tuple[list[int], list[int], list[int], list[int]] | None:
+        """Ids and token ends of a blank and ``text`` in both, or None where their bytes are not those of the text."""
         a, b = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
         a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         whole = b" " + text.encode()
         if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
             return None
-        return a, b, list(map(len, a_parts)), list(map(len, b_parts))
-
-    def __call__(self, text: str) -> tuple | None:
-        """As ``encode``, chunk by chunk."""
-        if not self.chunked:
-            return self.encode(text)
-        a, b, a_lengths, b_lengths = [], [], [], []
-        known = self.known
-        for chunk in CHUNK_END.split(text):
-            try:
-                found = known[chunk]
-            except KeyError:
-                found = self.encode(chunk)
-                if len(chunk) <= LONGEST:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[chunk] = found
+        return a, b, list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
+
+    def aligned(self, chunks: list[str]) -> dict[str, tuple[int, int, str, bytes]] | None:
+        """Align the chunks as one text; per chunk the tokens of both sides, the groups, and the linked pairs of ids.
+
+        A pair is a 64-bit number with the first id in its upper half.
+        """
+        found = self.encode(" ".join(chunks))
+        if found is None:
+            return None
+        a, b, a_ends, b_ends = found
+        a_names, b_names = list(map(str, a)), list(map(str, b))
+        names: list[str] = []  # per group its ids as text, the byte at which it ends, and its number of links
+        ends: list[int] = []
+        sizes: list[int] = []
+        left: list[int] = []
+        right: list[int] = []
+        for i, i2, j, j2, single in groups(a_ends, b_ends):
+            if single:
+                names += map("|".join, zip(a_names[i:i2], b_names[j:j2]))
+                ends += a_ends[i:i2]
+                sizes += [1] * (i2 - i)
+                left += a[i:i2]
+                right += b[j:j2]
+            else:
+                names.append(",".join(a_names[i:i2]) + "|" + ",".join(b_names[j:j2]))
+                ends.append(a_ends[i2 - 1])
+                sizes.append((i2 - i) * (j2 - j))
+                for x in a[i:i2]:
+                    left += [x] * (j2 - j)
+                    right += b[j:j2]
+        pairs = (np.array(left, np.int64) << 32 | np.array(right, np.int64)).tobytes()
+        # a chunk ends with a group, so its share of each list follows from where its last byte lies
+        last = np.cumsum([1 + len(chunk.encode()) for chunk in chunks])
+        cuts = [np.concatenate([[0], np.searchsorted(side, last) + 1]) for side in (a_ends, b_ends, ends)]
+        n_a, n_b = (np.diff(cut).tolist() for cut in cuts[:2])
+        group = cuts[2].tolist()
+        link = (8 * np.concatenate([[0], np.cumsum(sizes)])[cuts[2]]).tolist()
+        return {chunk: (n_a[k], n_b[k], ";".join(names[group[k]:group[k + 1]]), pairs[link[k]:link[k + 1]])
+                for k, chunk in enumerate(chunks)}
+
+    def __call__(self, text: str) -> list[tuple[int, int, str, bytes]] | None:
+        """What ``aligned`` says of each chunk of the text in turn; only chunks not met lately are aligned."""
+        chunks, known = CHUNK_END.split(text) if self.chunked else [text], self.known
+        fresh = [chunk for chunk in dict.fromkeys(chunks) if chunk not in known]
+        if fresh:
+            found = self.aligned(fresh)
             if found is None:
                 return None
-            a += found[0]
-            b += found[1]
-            a_lengths += found[2]
-            b_lengths += found[3]
-        return a, b, a_lengths, b_lengths
+            known.update(found)
+        out = [known[chunk] for chunk in chunks]
+        for chunk in fresh:
+            if len(chunk) > LONGEST:
+                del known[chunk]
+        if len(known) > REMEMBERED:
+            known.clear()
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -136,30 +169,14 @@ def _pair(bytes_file: str, pieces_file: str) -> TokenizerPair:
 
 
 def align(text: str, tokenize: TokenizerPair) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
-    """Tokens of both sides, groups, links, the groups' digest, and the linked pairs of ids with their numbers.
-
-    A pair is one number, the first id in its upper half.
-    """
+    """Tokens of both sides, groups, links, the groups' digest, and the linked pairs of ids with their numbers."""
     found = tokenize(text) if text else None
     if found is None:
         return 0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
-    a, b, a_lengths, b_lengths = found
-    a_names, b_names = list(map(str, a)), list(map(str, b))
-    parts: list[str] = []
-    left: list[int] = []
-    right: list[int] = []
-    for i, i2, j, j2, single in groups(list(accumulate(a_lengths)), list(accumulate(b_lengths))):
-        if single:
-            parts += map("|".join, zip(a_names[i:i2], b_names[j:j2]))
-            left += a[i:i2]
-            right += b[j:j2]
-        else:
-            parts.append(",".join(a_names[i:i2]) + "|" + ",".join(b_names[j:j2]))
-            for x in a[i:i2]:
-                left += [x] * (j2 - j)
-                right += b[j:j2]
-    pairs, times = np.unique(np.array(left, np.int64) << 32 | np.array(right, np.int64), return_counts=True)
-    return len(a), len(b), len(parts), len(left), sha256(";".join(parts).encode()).hexdigest(), pairs, times
+    n_a, n_b, names, links = zip(*found)
+    whole, links = ";".join(names), np.frombuffer(b"".join(links), np.int64)
+    pairs, times = np.unique(links, return_counts=True)
+    return sum(n_a), sum(n_b), whole.count("|"), len(links), sha256(whole.encode()).hexdigest(), pairs, times
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
