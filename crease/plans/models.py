@@ -290,6 +290,56 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
         Window.orderBy(F.desc("importance"), F.asc("feature"))).cast("int"))
 
 
+def scrambled(block: DataFrame, seed: int, repeats: int) -> DataFrame:
+    """``block`` once per feature and repeat, with that feature's values dealt out again at random among its rows.
+
+    The value that comes p-th in a random order goes to the p-th row; both
+    orders are counted in steps, so no task sorts a whole column.
+    """
+    copies = block.withColumn("scrambled", F.explode(F.array(*map(F.lit, FEATURES)))).withColumn(
+        "repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    own = F.coalesce(*[F.when(F.col("scrambled") == f, F.col(f).cast("double")) for f in FEATURES])
+    drawn = copies.select("scrambled", "repeat", own.alias("value"), "match_id",
+                          F.xxhash64(F.lit(seed), "scrambled", "repeat", "match_id").alias("draw"))
+    dealt = running_totals(drawn, ["scrambled", "repeat"], ["draw", "match_id"], pos="place",
+                           step=F.shiftright("draw", 56)).select("scrambled", "repeat", "place", "value")
+    first = block.agg(F.min("row_index").alias("first"))
+    rows = copies.crossJoin(first).withColumn("place", F.col("row_index") - F.col("first")).drop("first")
+    return rows.join(dealt, ["scrambled", "repeat", "place"]).withColumns({
+        f: F.when(F.col("scrambled") == f, F.col("value")).otherwise(F.col(f)) for f in FEATURES})
+
+
+def importance_by_scrambling(data: DataFrame, name: str, seed: int = SEED, repeats: int = 5) -> DataFrame:
+    """How much log loss each feature saves a kind of model on the walk-forward test blocks.
+
+    Losses are compared row by row, so a feature that a fitted model does not use has exactly 0 there.
+    """
+    starts = data.where(F.col("test_fold").isNotNull()).groupBy("test_fold").agg(F.min("row_index").alias("start")).collect()
+    parts = []
+    for fold, start in starts:
+        model = fit(data.filter(F.col("row_index") < start), name)
+        loss = lambda scored: evaluation.log_loss_term(F.col("prob"), F.col(LABEL))
+        plain = positive_probability(model.transform(data.filter(F.col("test_fold") == fold)))
+        block = materialize(plain.withColumn("loss", loss(plain)).select(*data.columns, "loss"))
+        after = positive_probability(model.transform(scrambled(block, seed, repeats)))
+        parts.append(after.groupBy("scrambled", "repeat").agg(F.avg(loss(after) - F.col("loss")).alias("gain")))
+    if not parts:
+        return data.sparkSession.createDataFrame([], "feature string, importance double, importance_std double, rank int")
+    gains = materialize(reduce(DataFrame.unionByName, parts))
+    found = gains.groupBy(F.col("scrambled").alias("feature")).agg(
+        F.avg("gain").alias("importance"), F.stddev_pop("gain").alias("importance_std"))
+    return found.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")).cast("int"))
+
+
+def permutation_importance(spark: SparkSession, folder: str, seed: int = SEED, model: str | None = None) -> DataFrame:
+    """Features ranked by how much worse the champion, or another candidate ``model``, predicts without their order."""
+    data = training_frame(spark, folder) if model else None
+    if data is None:
+        trained = trained_champion(spark, folder)
+        data, model = trained["data"], trained["champion"]
+    return importance_by_scrambling(data, model, seed)
+
+
 def linear_contributions(model: PipelineModel, data: DataFrame) -> DataFrame:
     """Per row and feature: standardised imputed value times the logistic coefficient."""
     clf = model.stages[-1]

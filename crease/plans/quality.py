@@ -9,7 +9,10 @@ has to hold all values of a feature.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from crease.operators.sequence import running_totals
 from crease.plans import features, layers, scope
 from crease.plans.venues import equal_width_histogram
 from crease.schemas import BALL_POSITION
-from crease.session import history_path, materialize
+from crease.session import history_path, materialize, work_dir
 from crease.sources.raw import Tables
 
 RAW_TABLES = [
@@ -262,6 +265,40 @@ def freshness_rollup(spark: SparkSession, folder: str, as_of: dt.datetime | None
     return agg.withColumn("overall", F.when(F.col("failing") == 0, "PASS").otherwise("WARN"))
 
 
+# --------------------------------------------------------------------------- age of written assets
+WRITTEN_ASSETS = ["training_dataset", "champion_model", "drift_reports"]
+ASSET_SLA_DAYS = 7.0
+
+
+def newest_file(spark: SparkSession, path: str) -> DataFrame:
+    """One row: when the newest file anywhere under ``path`` was changed; null without files or without the folder."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    try:
+        found = files.load(path).select("modificationTime")  # only the listing is read, not the files
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        found = spark.createDataFrame([], "modificationTime timestamp")
+    return found.agg(F.max("modificationTime").alias("last_modified"))
+
+
+def ages_of_assets(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
+    """Age of each written asset under ``root`` against its service level."""
+    found = reduce(DataFrame.unionByName, [
+        newest_file(spark, f"{root}/{name}").select(F.lit(name).alias("asset"), "last_modified") for name in WRITTEN_ASSETS])
+    age = (F.lit(utc(as_of).timestamp()) - F.col("last_modified").cast("double")) / 86400.0
+    status = F.when(F.col("last_modified").isNull(), "MISSING").when(age <= ASSET_SLA_DAYS, "PASS").otherwise("FAIL")
+    return found.select("asset", "last_modified", age.alias("age_days"), F.lit(ASSET_SLA_DAYS).alias("sla_days"),
+                        status.alias("status"))
+
+
+def asset_ages(spark: SparkSession, folder: str, root: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
+    """Write the training data anew, as a further run under ``<root>/training_dataset``, then check all assets' ages."""
+    root = root or work_dir(spark, "assets")
+    features.feature_table_to(spark, folder, f"{root}/training_dataset/{uuid.uuid4().hex}")
+    return ages_of_assets(spark, root, as_of or dt.datetime.now(dt.timezone.utc))
+
+
 # Reference SQL (DuckDB), appended to scope.SCOPED_TABLES_SQL where it uses the scope.
 RECONCILE_INNINGS_SQL = """
 , src AS (SELECT match_id, innings_number, max(total_runs) AS source_runs, max(total_wickets) AS source_wickets

@@ -92,3 +92,15 @@ def test_ages_do_not_depend_on_the_machine_zone(spark, odd, monkeypatch):
         time.tzset()
     newest = duck(odd).execute("SELECT epoch(max(received_at)) FROM feed_events").fetchone()[0]
     assert ages["feed_events"] == pytest.approx((dt.datetime(2026, 12, 31, 12, tzinfo=dt.timezone.utc).timestamp() - newest) / 86400)
+
+
+def test_ages_of_written_assets(spark, odd, tmp_path):
+    root = str(tmp_path / "assets")
+    first = {r.asset: r for r in quality.asset_ages(spark, odd, root).collect()}
+    assert {name: r.status for name, r in first.items()} == {
+        "training_dataset": "PASS", "champion_model": "MISSING", "drift_reports": "MISSING"}
+    assert 0 <= first["training_dataset"].age_days < 1 and first["drift_reports"].age_days is None
+    (tmp_path / "assets" / "drift_reports").mkdir()  # a folder without files is missing too
+    later = {r.asset: r for r in quality.ages_of_assets(
+        spark, root, dt.datetime.now(dt.timezone.utc) + dt.timedelta(days=8)).collect()}
+    assert later["training_dataset"].status == "FAIL" and later["drift_reports"].status == "MISSING"
