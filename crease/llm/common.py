@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,24 @@ def per_text(function: Callable[[bytes], tuple], schema: str) -> Callable[[str |
                                          F.lit(b"")))
 
 
+def in_small_batches(operator: Callable) -> Callable:
+    """Let the Python tasks that ``operator(docs, ...)`` runs get a thousand rows at a time, not ten thousand.
+
+    Their memory then holds few texts and results at once.  Only steps that the
+    operator itself writes or checkpoints are run within the call.
+    """
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs):
+        conf, setting = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+        usual = conf.get(setting)
+        conf.set(setting, "1000")
+        try:
+            return operator(docs, *args, **kwargs)
+        finally:
+            conf.set(setting, usual)
+    return run
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 

@@ -19,13 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import complete_groups, per_text, staged
+from crease.llm.common import complete_groups, in_small_batches, per_text, staged
 from crease.llm.components import connected_components
 
 SIZE, ROWS = 128, 4  # coordinates of a sketch, and how many of them form a band
 BANDS = SIZE // ROWS
 FIRST_BANDS = 2  # bands that join most copies before the others are looked at
-BLOCK = 2_000_000  # shingles of one bucket that a task holds at a time
+BLOCK = 400_000  # shingles of one bucket that a task holds at a time
 REMEMBERED = 300_000  # word hashes that a worker remembers
 
 _words: dict[bytes, int] = {}
@@ -166,6 +166,7 @@ def _verified_links(rows: DataFrame, texts: DataFrame, percent: int, shingle: in
             .repartition(*keys).sortWithinPartitions(*keys).mapInPandas(link, "u long, v long"))
 
 
+@in_small_batches
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle: int = 4) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row: the set size and the smallest doc_id reachable over links.
 

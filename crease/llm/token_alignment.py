@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.common import per_text, staged
+from crease.llm.common import in_small_batches, per_text, staged
 
 LONGEST = 64  # characters of a chunk worth remembering
-REMEMBERED = 300_000  # chunks that a worker remembers
+REMEMBERED = 200_000  # chunks that a worker remembers
 BLANK = "▁"  # how pieces write a blank
 
 # A chunk ends where a blank follows a visible character: no token of either tokenizer crosses such a place.
@@ -207,6 +207,7 @@ def _sums(common: np.ndarray):
     return F.pandas_udf(run, "n_best long, count_sum long, pairs array<long>, times array<long>")
 
 
+@in_small_batches
 def align_documents(docs: DataFrame, folder: str | None = None, bytes_file: str = "byte_bpe_50k.json",
                     pieces_file: str = "piece_bpe_32k.model", table_size: int = 200_000) -> DataFrame:
     """Add to each row how the tokens of two tokenizers for its whole text go together.
