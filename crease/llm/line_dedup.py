@@ -18,10 +18,11 @@ from crease.llm.common import staged
 SKETCH_ERROR = 0.2  # relative standard deviation of the sketch: 32 registers
 CLEAR = 3 * SKETCH_ERROR  # beyond this distance from the threshold an estimate is trusted
 NOT_BLANK = r"[^\s\p{Z}]"
+OUTER = " \t\r\v\f"  # what may surround a line without making it another one
 
 
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(F.btrim(line, F.lit(OUTER)))
 
 
 def site_lines(docs: DataFrame, site: str) -> DataFrame:
@@ -49,7 +50,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
     """Documents without the lines that appear on at least ``min_sites`` sites.
 
     Adds ``n_removed``, the number of removed lines.  Lines are compared
-    without their outer blanks, however short they are; blank lines, which
+    without outer blanks, tabs and carriage returns, however short they are; blank lines, which
     part paragraphs, are never removed.  A row without a site counts for no
     site, and one without an id keeps all its lines.  A null text stays null;
     a text may become empty; repeated rows are treated alike; all other

@@ -85,6 +85,12 @@ def test_line_dedup_matches_a_plain_version(spark):
     assert sum(r.n_removed for r in found) > 100
 
 
+def test_lines_match_whatever_ends_them(spark):
+    rows = [(i, ["Read more", "Read more\r", "\tRead more "][i % 3] + f"\nown {i}", f"site{i}", "x") for i in range(12)]
+    found = line_dedup.remove_boilerplate(spark.createDataFrame(rows, DOCS), min_sites=10).collect()
+    assert {r.doc_id: r.text for r in found} == {i: f"own {i}" if i else "Read more\nown 0" for i in range(12)}
+
+
 def test_line_dedup_of_odd_rows(spark):
     docs = spark.createDataFrame(ODD, DOCS)
     key = lambda r: (str(r[0]), str(r[1]))
