@@ -82,10 +82,10 @@ def latest_documents(parsed: DataFrame, keep: str = "latest", mens_only: bool =
     pick = F.max_by if keep == "latest" else F.min_by
     one = ok.groupBy("match_id").agg(pick(F.struct("modified_at", "doc"), F.col("modified_at")).alias("_d"))
     docs = one.select("match_id", F.col("_d.modified_at").alias("modified_at"), F.col("_d.doc").alias("doc"))
-    return docs.filter(~_is_womens()) if mens_only else docs
+    return docs.filter(~is_womens()) if mens_only else docs
 
 
-def _is_womens() -> Column:
+def is_womens() -> Column:
     return F.coalesce(F.col("doc.info.gender") == "female", F.lit(False))
 
 
@@ -289,9 +289,9 @@ def land_documents(spark: SparkSession, files: DataFrame, bronze_dir: str, keep:
         if seen is not None:
             chosen = chosen.join(seen, "match_id", "left_anti")
     chosen = chosen.cache()
-    docs = chosen.filter(~_is_womens())
+    docs = chosen.filter(~is_womens())
     if keep == "earliest":  # a match stays what its first document says, however files fall into runs
-        chosen.filter(_is_womens()).select("match_id").write.mode("append").parquet(f"{bronze_dir}/womens_matches")
+        chosen.filter(is_womens()).select("match_id").write.mode("append").parquet(f"{bronze_dir}/womens_matches")
     frames = bronze_frames(docs)
     written = {}
     for name in [n for n in BRONZE_TABLES if n != "matches"] + ["matches"]:
