@@ -143,12 +143,12 @@ def fit(docs: DataFrame, sample: int = 3000) -> LanguageModel | None:
     measured = per_text(lambda text: (crc32(text), *example(text)), "digest long," + ",".join(
         f"{part} array<int>" for part in ("ids", "counts", "piece_ids", "piece_counts")))
     rows = usable.join(F.broadcast(picked), F.col("doc_id") == F.col("_id"), "left_semi").limit(2 * sample).select(
-        "doc_id", "lang", measured("text").alias("m")).select("doc_id", "lang", "m.*").toPandas()
+        "doc_id", "lang", measured("text").alias("m")).select("doc_id", "lang", "m.*").toArrow().to_pandas()
     if rows.empty:
         return None
     rows = rows.sort_values(["doc_id", "digest", "lang"])
     parts = rows[["ids", "counts", "piece_ids", "piece_counts"]].itertuples(index=False, name=None)
-    return train([tuple(np.asarray(part, np.int64) for part in row) for row in parts], rows["lang"].tolist())
+    return train(list(parts), rows["lang"].tolist())
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str | Column = "text") -> DataFrame:
