@@ -20,6 +20,11 @@ def test_quality_query_matches_sql(spark, odd, query, sql):
     assert_matches_sql(query(spark, odd), sql, odd)
 
 
+def test_orphan_wickets_broadcasts_no_balls(spark, odd, capsys):
+    quality.orphan_wickets(spark, odd).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_dq_report_counts_violations(spark, odd):
     rep = {r["check_name"]: r for r in quality.dq_report(spark, odd).collect()}
     assert len(rep) == 10
