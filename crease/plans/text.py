@@ -81,7 +81,8 @@ def find_mentions(messages: DataFrame, names: DataFrame) -> DataFrame:
     at = low.select("msg_id", "t", F.explode(F.sequence(F.lit(1), F.length("t"))).alias("pos")).select(
         "msg_id", "pos", F.substring("t", F.col("pos"), F.lit(longest)).alias("rest"))
     grams = at.select("*", F.explode(F.array_distinct(F.array(*[F.substring("rest", 1, n) for n in sizes]))).alias("gram"))
-    found = grams.join(known, "gram").filter(F.startswith("rest", "lname"))
+    # every text gives many rows and a list of names stays short, so only the names are sent to all tasks
+    found = grams.join(F.broadcast(known), "gram").filter(F.startswith("rest", "lname"))
     return found.groupBy("msg_id", "kind", "name").agg(F.min("pos").alias("first_pos"), F.max("len").alias("len"))
 
 

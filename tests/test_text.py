@@ -46,6 +46,14 @@ def test_a_very_short_name_among_long_ones(spark):
     assert got == {(1, "Bo", 5002), (1, "Bo Harbour Masters", 5002), (2, "Bo", 1)}
 
 
+def test_names_and_not_texts_are_sent_to_all_tasks(spark, capsys):
+    names = spark.range(1000).select(F.lit("team").alias("kind"), F.concat(F.lit("Team "), "id").alias("name"))
+    asked = spark.range(1).select(F.col("id").alias("msg_id"), F.lit("is team 7 good").alias("text"))
+    text.find_mentions(asked, names).explain()
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_facts_agree_with_the_queries_they_come_from(spark, sf001):
     rows = text.question_facts(spark, sf001).toPandas()
     assert not rows.duplicated(["question_id", "subject", "figure"]).any()
