@@ -83,16 +83,19 @@ def _rare_pairs(texts: DataFrame, frequency: DataFrame | None, key: str) -> Data
     shared = F.greatest(F.floor((1 - 3 * UNMATCHED) / 2 * fewest - 1 + 1e-9) + 1, F.lit(1))
     rows = texts.where(length > 1).select(key, length.alias("length"), (length - shared).alias("kept"),
                                           F.explode(_letter_pairs(F.col("joined"))).alias("pair"))
-    rows = rows.join(frequency, "pair", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    rows = rows.join(F.broadcast(frequency), "pair", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     order = Window.partitionBy(key).orderBy("n", "pair")  # as small as one text
     return rows.withColumn("at", F.row_number().over(order)).where(F.col("at") <= F.col("kept")).select(
         key, "length", "pair")
 
 
 def candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """(text_words, name_words) of all pairs that can reach the least score."""
-    by_word = texts.select("text_words", F.explode("text_words").alias("word")).join(
-        names.select("name_words", F.explode("name_words").alias("word")), "word").select("text_words", "name_words")
+    """(text_words, name_words) of all pairs that can reach the least score.
+
+    The names are few, so their words and letter pairs are sent to all tasks and no text is shuffled to meet them.
+    """
+    by_word = texts.select("text_words", F.explode("text_words").alias("word")).join(F.broadcast(
+        names.select("name_words", F.explode("name_words").alias("word"))), "word").select("text_words", "name_words")
     joined = lambda df, key: df.select(key, F.array_join(key, " ").alias("joined"))
     long_names, ratio = joined(names, "name_words"), (1 + UNMATCHED) / (1 - UNMATCHED)
     longest = long_names.agg(F.max(F.length("joined"))).first()[0] or 0
@@ -101,7 +104,7 @@ def candidates(texts: DataFrame, names: DataFrame) -> DataFrame:
         F.explode(_letter_pairs(F.col("joined"))).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
     left = _rare_pairs(short_texts, frequency, "text_words")
     right = _rare_pairs(long_names, frequency, "name_words").withColumnRenamed("length", "name_length")
-    by_letters = left.join(right, "pair").where(
+    by_letters = left.join(F.broadcast(right), "pair").where(
         (F.col("length") <= ratio * F.col("name_length")) & (F.col("name_length") <= ratio * F.col("length")))
     return by_word.unionByName(by_letters.select("text_words", "name_words")).distinct()
 
@@ -118,7 +121,7 @@ def likely_names(questions: DataFrame, names: DataFrame) -> DataFrame:
     scored = score_pairs(pairs).where(F.col("score") >= LEAST_SCORE)
     exact = find_mentions(asked.select(F.col("question_id").alias("msg_id"), "text"), names).select(
         F.col("msg_id").alias("question_id"), "kind").distinct()
-    found = asked.join(scored, "text_words").join(named, "name_words").join(exact, ["question_id", "kind"], "left_anti")
+    found = asked.join(scored, "text_words").join(F.broadcast(named), "name_words").join(exact, ["question_id", "kind"], "left_anti")
     found = found.groupBy("question_id", "kind", "name").agg(F.max("score").alias("score"))
     best = Window.partitionBy("question_id", "kind").orderBy(F.desc("score"), "name")
     limit = F.create_map(*[x for kind, n in LIKELY_LIMITS.items() for x in (F.lit(kind), F.lit(n))])

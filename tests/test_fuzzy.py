@@ -56,3 +56,11 @@ def test_misspelt_names_without_a_shared_word(spark):
                                                 spark.createDataFrame(names, "kind string, name string")).collect()}
     assert got == plain_likely(asked, names)
     assert {(1, "team", "Harbour Mariners"), (8, "player", "Anananan"), (9, "venue", "Ka Park")} <= {r[:3] for r in got}
+
+
+def test_no_question_is_sent_to_all_tasks(spark, capsys):
+    names = spark.range(1000).select(fuzzy.words(F.concat(F.lit("Team "), "id")).alias("name_words"))
+    asked = spark.range(1).select(fuzzy.words(F.lit("is taem 7 good")).alias("text_words"))
+    fuzzy.candidates(asked, names).explain()
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "BuildLeft" not in plan
