@@ -10,7 +10,7 @@ is refitted on all rows and saved with its metrics table.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -24,7 +24,7 @@ from crease.functions.cricket import confidence_band
 from crease.operators.sequence import running_totals
 from crease.plans import evaluation, features, scope
 from crease.plans.layers import INNINGS_KEY
-from crease.session import history_path, materialize, work_dir
+from crease.session import history_path, materialize, side_by_side, work_dir
 from crease.sources.raw import Tables
 
 FEATURES = features.MODEL_FEATURES
@@ -32,6 +32,7 @@ LABEL = "team_1_win"
 FOLDS = 5
 LOGISTIC_C = 0.5
 SEED = 7
+ROWS_PER_TASK = 10_000
 
 
 def _preprocess() -> list:
@@ -83,23 +84,29 @@ def training_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_folds(ft: DataFrame) -> DataFrame:
     folds = features.cv_fold_assignment(ft.select("match_id", "match_date"), FOLDS)
-    return materialize(ft.join(folds, "match_id"))
+    data = materialize(ft.join(folds, "match_id"))
+    # every fit passes over the rows some hundred times, so a pass should not be made of many tiny tasks
+    return data.coalesce(1 + data.count() // ROWS_PER_TASK)
+
+
+def fold_starts(data: DataFrame) -> dict[int, int]:
+    """The ``row_index`` at which each walk-forward test block begins."""
+    blocks = data.filter(F.col("test_fold").isNotNull()).groupBy("test_fold").agg(F.min("row_index")).collect()
+    return dict(sorted(tuple(block) for block in blocks))
 
 
 def out_of_fold(data: DataFrame, names: list[str]) -> DataFrame:
     """Out-of-fold predictions (model, fold, match_id, prob, label) of every candidate."""
-    parts = []
-    for k in range(FOLDS):
-        block = data.filter(F.col("test_fold") == k)
-        start = block.agg(F.min("row_index")).first()[0]
-        if start is None:
-            continue
-        train = data.filter(F.col("row_index") < start)
-        for name in names:
-            model = fit(train, name)
-            pred = positive_probability(model.transform(block)).select(
-                F.lit(name).alias("model"), F.lit(k).alias("fold"), "match_id", "prob", F.col(LABEL).alias("label"))
-            parts.append(pred)
+    starts = fold_starts(data)
+
+    def predictions(k: int, name: str) -> DataFrame:
+        model = fit(data.filter(F.col("row_index") < starts[k]), name)
+        return positive_probability(model.transform(data.filter(F.col("test_fold") == k))).select(
+            F.lit(name).alias("model"), F.lit(k).alias("fold"), "match_id", "prob", F.col(LABEL).alias("label"))
+
+    # the forests take longest and go first; the order of the rows does not matter
+    slow_first = sorted(((k, name) for k in starts for name in names), key=lambda kn: (kn[1] != "random_forest", -kn[0]))
+    parts = side_by_side(data.sparkSession, [partial(predictions, k, name) for k, name in slow_first])
     if not parts:  # too few matches for a single fold
         return data.sparkSession.createDataFrame([], "model string, fold int, match_id string, prob double, label int")
     return materialize(reduce(DataFrame.unionByName, parts))

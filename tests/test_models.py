@@ -3,11 +3,14 @@ decomposition law.  Quality bounds are statistical, so training uses the
 sf0.1 tables (a few thousand matches)."""
 
 import math
+import threading
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from crease.plans import models
+from crease.session import side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +81,21 @@ def test_curve_ends_at_the_champions_area(trained):
     assert rows[0]["train_rows"] < rows[1]["train_rows"] < rows[2]["train_rows"]
     champion = trained["table"].filter("is_champion").first()
     assert abs(rows[-1]["test_auc"] - champion["roc_auc"]) < 0.02 and rows[-1]["test_auc"] > 0.5
+
+
+def test_training_rows_are_not_scattered_over_many_tasks(spark):
+    # matches made up for the test
+    rows = spark.range(300).select(F.concat(F.lit("m"), "id").alias("match_id"),
+                                   F.date_add(F.lit("2020-01-01"), F.col("id").cast("int")).alias("match_date"))
+    data = models.with_folds(rows.repartition(16))
+    assert data.rdd.getNumPartitions() == 1 and data.count() == 300
+
+
+def test_independent_fits_run_side_by_side_in_order(spark):
+    together = threading.Barrier(3)
+
+    def task(number):
+        together.wait(timeout=30)  # passes only when all three are running
+        return spark.range(number).count()
+
+    assert side_by_side(spark, [partial(task, n) for n in (3, 1, 2)]) == [3, 1, 2]
