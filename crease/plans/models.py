@@ -208,16 +208,17 @@ def curve_from(data: DataFrame, name: str, steps: int = 8) -> DataFrame:
     widest, smallest = 7 + 9 * (steps - 1), 7
     plan = [(step, fold, max(1, start * (smallest + 9 * step) // widest), low != high)
             for step in range(steps) for fold, start, low, high in blocks]
-    scored = []
-    for step, fold, rows, mixed in plan:
-        if not mixed or rows <= both_from:
-            continue
+
+    def scores(step: int, fold: int, rows: int) -> DataFrame:
         old = F.col("row_index") < rows
         model = fit(data.filter(old), name)
         parts = model.transform(data.filter(old | (F.col("test_fold") == fold)))
-        scored.append(positive_probability(parts).select(
+        return positive_probability(parts).select(
             F.concat_ws("#", F.lit(step), F.lit(fold), F.when(old, "train").otherwise("test")).alias("part"),
-            F.col("prob").alias("p"), F.col(LABEL).alias("label")))
+            F.col("prob").alias("p"), F.col(LABEL).alias("label"))
+
+    scored = side_by_side(data.sparkSession, [partial(scores, step, fold, rows) for step, fold, rows, mixed in plan
+                                              if mixed and rows > both_from])
     grid = data.sparkSession.createDataFrame(
         [(step, (smallest + 9 * step) / widest, sum(p[2] for p in plan if p[0] == step)) for step in range(steps)],
         "step int, fraction double, train_rows long")
