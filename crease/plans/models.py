@@ -322,18 +322,19 @@ def importance_by_scrambling(data: DataFrame, name: str, seed: int = SEED, repea
 
     Losses are compared row by row, so a feature that a fitted model does not use has exactly 0 there.
     """
-    starts = data.where(F.col("test_fold").isNotNull()).groupBy("test_fold").agg(F.min("row_index").alias("start")).collect()
-    parts = []
-    for fold, start in starts:
+    loss = evaluation.log_loss_term(F.col("prob"), F.col(LABEL))
+
+    def gains_of(fold: int, start: int) -> DataFrame:
         model = fit(data.filter(F.col("row_index") < start), name)
-        loss = lambda scored: evaluation.log_loss_term(F.col("prob"), F.col(LABEL))
         plain = positive_probability(model.transform(data.filter(F.col("test_fold") == fold)))
-        block = materialize(plain.withColumn("loss", loss(plain)).select(*data.columns, "loss"))
+        block = materialize(plain.withColumn("loss", loss).select(*data.columns, "loss"))
         after = positive_probability(model.transform(scrambled(block, seed, repeats)))
-        parts.append(after.groupBy("scrambled", "repeat").agg(F.avg(loss(after) - F.col("loss")).alias("gain")))
+        return materialize(after.groupBy("scrambled", "repeat").agg(F.avg(loss - F.col("loss")).alias("gain")))
+
+    parts = side_by_side(data.sparkSession, [partial(gains_of, fold, start) for fold, start in fold_starts(data).items()])
     if not parts:
         return data.sparkSession.createDataFrame([], "feature string, importance double, importance_std double, rank int")
-    gains = materialize(reduce(DataFrame.unionByName, parts))
+    gains = reduce(DataFrame.unionByName, parts)
     found = gains.groupBy(F.col("scrambled").alias("feature")).agg(
         F.avg("gain").alias("importance"), F.stddev_pop("gain").alias("importance_std"))
     return found.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")).cast("int"))
