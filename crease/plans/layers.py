@@ -76,7 +76,7 @@ def fact_ball_rows(t: Tables, kept: DataFrame) -> DataFrame:
         .groupBy(*BALL_POSITION)
         .agg(F.min(F.struct("player_out", "kind")).alias("_w"))
     )
-    b = b.join(one, BALL_POSITION, "left")
+    b = scope.join_at_position(b, one)
     seq = running_totals(b, INNINGS_KEY, BALL_ORDER, pos="_pos", bounded=True)
     return seq.select(
         "match_id", "innings_number",
@@ -96,9 +96,9 @@ def batting_figures(t: Tables, kept: DataFrame) -> DataFrame:
     """Per match and batter: team, runs, legal balls and whether the batter was out."""
     b = scope.balls(t, kept, ["match_id", "innings_number", "over", "ball_in_over", "batting_team", "batter",
                               "runs_batter"])
-    outs = scope.dismissals(t, kept).select(*BALL_POSITION, F.col("player_out").alias("batter")).distinct().withColumn(
-        "_out", F.lit(1))
-    return b.join(outs, BALL_POSITION + ["batter"], "left").groupBy("match_id", "batter").agg(
+    outs = scope.dismissals(t, kept).groupBy(*BALL_POSITION).agg(F.collect_set("player_out").alias("_outs"))
+    b = scope.join_at_position(b, outs).withColumn("_out", F.array_contains("_outs", F.col("batter")).cast("int"))
+    return b.groupBy("match_id", "batter").agg(
         F.min("batting_team").alias("team"),
         F.sum("runs_batter").cast("long").alias("match_runs"),
         F.sum("is_legal").cast("long").alias("balls_faced"),
@@ -300,7 +300,7 @@ def ball_states(t: Tables, kept: DataFrame, extra: list[str] | None = None) -> D
             "runs_total"] + (extra or [])
     b = scope.balls(t, kept, cols)
     wrows = scope.dismissals(t, kept).groupBy(*BALL_POSITION).agg(F.count(F.lit(1)).alias("wicket_rows"))
-    b = b.join(wrows, BALL_POSITION, "left").withColumn("wicket_rows", F.coalesce("wicket_rows", F.lit(0)))
+    b = scope.join_at_position(b, wrows).withColumn("wicket_rows", F.coalesce("wicket_rows", F.lit(0)))
     b = b.withColumn("is_wicket", F.when(F.col("wicket_rows") > 0, 1).otherwise(0))
     ran = running_totals(b, INNINGS_KEY, BALL_ORDER, ["runs_total", "wicket_rows", "is_wicket", "is_legal"], bounded=True,
                          pos="ball_index")
