@@ -174,6 +174,29 @@ def team_form_mart(t: Tables, kept: DataFrame) -> DataFrame:
     return team_form_from(team_results(t, kept))
 
 
+def batting_figures_from_facts(facts: DataFrame, t: Tables, kept: DataFrame) -> DataFrame:
+    """``batting_figures`` from written ball facts: they are summed where they lie, so no ball is moved again."""
+    position = [F.col("innings_number"), F.col("over_number").alias("over"), F.col("ball_number").alias("ball_in_over")]
+    struck = facts.filter(F.col("is_wicket") == 1).select("match_id", *position, "batter")
+    outs = t.wickets.select(*BALL_POSITION, F.col("player_out").alias("batter"))
+    out = struck.join(outs, [*BALL_POSITION, "batter"]).select("match_id", "batter").distinct().withColumn("_out", F.lit(1))
+    per = facts.groupBy("match_id", "batter").agg(
+        F.min("batting_team").alias("team"),
+        F.sum("runs_batter").cast("long").alias("match_runs"),
+        F.sum("is_legal_ball").cast("long").alias("balls_faced"))
+    return per.join(out, ["match_id", "batter"], "left").withColumn("was_dismissed", F.coalesce("_out", F.lit(0))).drop(
+        "_out").join(kept.select("match_id", "match_date"), "match_id")
+
+
+def bowling_figures_from_facts(facts: DataFrame, kept: DataFrame) -> DataFrame:
+    """``bowling_figures`` from written ball facts."""
+    return facts.groupBy("match_id", "bowler").agg(
+        F.sum("runs_total").cast("long").alias("runs_conceded"),
+        F.sum("is_legal_ball").cast("long").alias("legal_deliveries"),
+        F.sum("is_wicket").cast("long").alias("match_wickets"),
+    ).join(kept.select("match_id", "match_date"), "match_id")
+
+
 def gold_tables(t: Tables) -> dict[str, DataFrame]:
     kept = scope.kept_matches(t).cache()
     return {
@@ -210,8 +233,18 @@ def key_tests(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def write_gold(t: Tables, out_dir: str) -> None:
-    """Write the gold tables under ``out_dir``; a key that is null or repeated is an error."""
-    write_tables(gold_tables(t), out_dir)
+    """Write the gold tables under ``out_dir``; a key that is null or repeated is an error.
+
+    The player marts are summed from the written ball facts, so the balls are dealt out by match only once.
+    """
+    kept = scope.kept_matches(t).cache()
+    write_tables({"fact_matches": gold_matches(kept), "fact_deliveries": fact_ball_rows(t, kept)}, out_dir)
+    facts = t.spark.read.parquet(f"{out_dir}/fact_deliveries")
+    write_tables({
+        "mart_batting_stats": batting_careers(batting_figures_from_facts(facts, t, kept)),
+        "mart_bowling_stats": bowling_careers(bowling_figures_from_facts(facts, kept)),
+        "mart_team_form": team_form_mart(t, kept),
+    }, out_dir)
     failed = key_tests(t.spark, out_dir).filter(~F.col("passed")).count()
     if failed:
         raise ValueError(f"{failed} gold key tests failed under {out_dir}")

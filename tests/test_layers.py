@@ -1,6 +1,7 @@
 import pytest
 
-from crease.plans import layers
+from crease.plans import layers, scope
+from crease.sources.raw import Tables
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -27,3 +28,12 @@ def test_build_silver_and_gold_write_tables(spark, odd, tmp_path):
     assert_matches_sql(gold, layers.layer_sql(layers.GOLD_MATCHES_SQL), odd)
     for name in ["fact_deliveries", "mart_batting_stats", "mart_bowling_stats", "mart_team_form"]:
         assert spark.read.parquet(str(tmp_path / "gold" / name)).count() > 0
+
+
+def test_gold_deals_out_the_balls_once_and_its_marts_match_sql(spark, odd, tmp_path, monkeypatch):
+    dealt, balls = [], scope.balls
+    monkeypatch.setattr(scope, "balls", lambda *args: dealt.append(1) or balls(*args))
+    layers.write_gold(Tables(spark, odd), str(tmp_path))
+    assert len(dealt) == 1
+    for name, sql in [("mart_batting_stats", layers.MART_BATTING_SQL), ("mart_bowling_stats", layers.MART_BOWLING_SQL)]:
+        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), layers.layer_sql(sql), odd)
