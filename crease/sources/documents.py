@@ -15,12 +15,15 @@ functions and explode inside the document row, so it needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crease.schemas import schema
+from crease.session import side_by_side
+from crease.sources.bronze import read_if_exists
 from crease.sources.raw import Tables
 
 DELIVERY_DDL = (
@@ -49,15 +52,20 @@ def document_schema() -> StructType:
     return StructType.fromDDL(DOCUMENT_DDL)
 REPLACEMENT_DDL = "STRUCT<`in`: STRING, `out`: STRING, team: STRING, reason: STRING>"
 
+MATCH_ID = StructType([StructField("match_id", StringType())])
 BRONZE_TABLES = ["matches", "match_teams", "innings", "deliveries", "wickets", "powerplays", "player_of_match",
                  "officials"]
 
 
+def match_id_of(file_name: str) -> Column:
+    return F.regexp_extract(file_name, r"^(.*)\.json$", 1)
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Every file row with ``match_id``, its parsed ``doc`` and a ``readable`` flag."""
     parsed = files.select(
         "file_name", "modified_at",
-        F.regexp_extract("file_name", r"^(.*)\.json$", 1).alias("match_id"),
+        match_id_of("file_name").alias("match_id"),
         F.col("file_name").endswith(".json").alias("_is_json"),
         F.from_json("body", document_schema(), {"mode": "PERMISSIVE"}).alias("doc"),
         # as the only element of an array, a body with more text after its object does not parse
@@ -279,50 +287,47 @@ def land_documents(spark: SparkSession, files: DataFrame, bronze_dir: str, keep:
     Match ids already in ``<bronze_dir>/matches`` are skipped, and every table
     only receives match ids it does not hold yet, so landing the same files
     again adds nothing, even after a landing that stopped part-way.  The
-    matches table is written last: it marks a match as landed.  Unreadable
+    matches table is written last, after all others: it marks a match as landed.  Unreadable
     files go to ``<bronze_dir>/quarantine``.  Returns rows written per table.
     """
-    parsed = parse_files(files)
+    # documents often arrive in one large file; dealt out by match, they are parsed by many tasks
+    parsed = parse_files(files.repartition(match_id_of("file_name")))
     chosen = latest_documents(parsed, keep, mens_only=False)
     for table in ("matches", "womens_matches"):
-        seen = _existing(spark, f"{bronze_dir}/{table}", ["match_id"])
+        seen = _existing(spark, f"{bronze_dir}/{table}", MATCH_ID)
         if seen is not None:
             chosen = chosen.join(seen, "match_id", "left_anti")
-    chosen = chosen.cache()
+    # parsed once and kept without the plan behind it, which every job below would have to go through again; if an
+    # executor is lost, the landing fails and can be repeated
+    chosen = chosen.localCheckpoint()
     docs = chosen.filter(~is_womens())
     if keep == "earliest":  # a match stays what its first document says, however files fall into runs
         chosen.filter(is_womens()).select("match_id").write.mode("append").parquet(f"{bronze_dir}/womens_matches")
-    frames = bronze_frames(docs)
-    written = {}
-    for name in [n for n in BRONZE_TABLES if n != "matches"] + ["matches"]:
-        df = as_declared(frames[name], name)
-        held = _existing(spark, f"{bronze_dir}/{name}", ["match_id"])
+    frames = {name: as_declared(df, name) for name, df in bronze_frames(docs).items()} | {"quarantine": quarantine(parsed)}
+
+    def land(name: str) -> int:
+        df = frames[name]
+        keys = df.schema if name == "quarantine" else MATCH_ID
+        held = _existing(spark, f"{bronze_dir}/{name}", keys)
         if held is not None:
-            df = df.join(held, "match_id", "left_anti")
+            df = df.join(held, keys.names, "left_anti")
         df = df.cache()
-        written[name] = df.count()
+        rows = df.count()
         df.write.mode("append").parquet(f"{bronze_dir}/{name}")
         df.unpersist()
-    bad = quarantine(parsed)
-    held = _existing(spark, f"{bronze_dir}/quarantine", ["file_name", "modified_at"])
-    if held is not None:
-        bad = bad.join(held, ["file_name", "modified_at"], "left_anti")
-    bad = bad.cache()
-    written["quarantine"] = bad.count()
-    bad.write.mode("append").parquet(f"{bronze_dir}/quarantine")
-    bad.unpersist()
-    chosen.unpersist()
+        return rows
+
+    # a landing is many short jobs, so the tables are written side by side
+    others = [name for name in frames if name != "matches"]
+    written = dict(zip(others, side_by_side(spark, [partial(land, name) for name in others])))
+    written["matches"] = land("matches")
     return written
 
 
-def _existing(spark: SparkSession, path: str, cols: list[str]) -> DataFrame | None:
-    """Distinct ``cols`` of a landed table, or None before its first landing."""
-    try:
-        return spark.read.parquet(path).select(*cols).distinct()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None  # not landed yet
+def _existing(spark: SparkSession, path: str, keys: StructType) -> DataFrame | None:
+    """Distinct ``keys`` of a landed table, or None before its first landing."""
+    held = read_if_exists(spark, path, keys)
+    return None if held is None else held.distinct()
 
 
 def bronze_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from crease.sources import documents as docs_mod
+from crease.sources.raw import Tables
 
 
 def _direct(folder):
@@ -146,3 +147,10 @@ def test_a_womens_match_stays_out_however_files_are_batched(spark, tmp_path):
         for batch in batches:
             docs_mod.land_documents(spark, spark.createDataFrame(batch, FILES), str(tmp_path / name), keep="earliest")
         assert [r.match_id for r in spark.read.parquet(str(tmp_path / name / "matches")).collect()] == ["2"]
+
+
+def test_tables_are_landed_from_documents_parsed_once(spark, odd, tmp_path, monkeypatch):
+    plans, frames = [], docs_mod.bronze_frames
+    monkeypatch.setattr(docs_mod, "bronze_frames", lambda docs: plans.append(docs._jdf.queryExecution().toString()) or frames(docs))
+    written = docs_mod.land_documents(spark, Tables(spark, odd).match_files, str(tmp_path))
+    assert written["matches"] > 0 and "from_json" not in plans[0]
