@@ -234,10 +234,11 @@ def curve_from(data: DataFrame, name: str, steps: int = 8) -> DataFrame:
     return grid.join(means, "step", "left")
 
 
-def fixture_features(t: Tables) -> DataFrame:
-    """All eight model features for every logged prediction, as of its day (toss_bat = 0)."""
-    req = t.predictions.select(F.col("prediction_id").alias("request_id"), "team_1", "team_2", "venue",
-                               F.to_date("predicted_at").alias("as_of_date"))
+def fixture_features(t: Tables, swapped: bool = False) -> DataFrame:
+    """All eight model features for every logged prediction, as of its day (toss_bat = 0), or with the teams ``swapped``."""
+    first, second = ("team_2", "team_1") if swapped else ("team_1", "team_2")
+    req = t.predictions.select(F.col("prediction_id").alias("request_id"), F.col(first).alias("team_1"),
+                               F.col(second).alias("team_2"), "venue", F.to_date("predicted_at").alias("as_of_date"))
     s = features.build_serving_features(t, req)
     return s.select(F.col("request_id").alias("prediction_id"), F.lit(0).alias("toss_bat"),
                     "venue_avg_1st_inns_runs", "venue_chase_success_rate",
@@ -246,8 +247,9 @@ def fixture_features(t: Tables) -> DataFrame:
 
 
 def score_with(model: PipelineModel, t: Tables, log_path: str | None = None,
-               model_version: str = "champion") -> DataFrame:
-    fx = fixture_features(t).join(t.predictions.select("prediction_id", "team_1", "team_2"), "prediction_id")
+               model_version: str = "champion", fixtures: DataFrame | None = None) -> DataFrame:
+    """Score the logged fixtures; ``fixtures`` are their ``fixture_features`` if these are there already."""
+    fx = (fixture_features(t) if fixtures is None else fixtures).join(t.predictions.select("prediction_id", "team_1", "team_2"), "prediction_id")
     scored = positive_probability(model.transform(fx))
     p = F.col("prob")
     out = scored.select(
@@ -263,8 +265,10 @@ def score_with(model: PipelineModel, t: Tables, log_path: str | None = None,
 
 def score_fixtures(spark: SparkSession, folder: str) -> DataFrame:
     """Score every logged fixture with the champion; scores are appended to a prediction log."""
-    res = trained_champion(spark, folder)
-    return score_with(res["model"], Tables(spark, folder), history_path(spark, "fixture-scores"), res["version"])
+    t = Tables(spark, folder)
+    # the fixtures' features do not wait for the model
+    res, fixtures = side_by_side(spark, [partial(trained_champion, spark, folder), lambda: materialize(fixture_features(t))])
+    return score_with(res["model"], t, history_path(spark, "fixture-scores"), res["version"], fixtures)
 
 
 def calibrate(oof_champion: DataFrame) -> DataFrame:
@@ -414,16 +418,12 @@ def expected_total_model(spark: SparkSession, folder: str, train_share: float =
 
 def symmetry_check(model: PipelineModel, t: Tables) -> DataFrame:
     """Score each logged fixture as given and with the teams swapped (toss_bat 0 both ways)."""
-    fwd = fixture_features(t)
-    swapped_req = t.predictions.select(F.col("prediction_id").alias("request_id"), F.col("team_2").alias("team_1"),
-                                       F.col("team_1").alias("team_2"), "venue",
-                                       F.to_date("predicted_at").alias("as_of_date"))
-    s = features.build_serving_features(t, swapped_req)
-    rev = s.select(F.col("request_id").alias("prediction_id"), F.lit(0).alias("toss_bat"), "venue_avg_1st_inns_runs",
-                   "venue_chase_success_rate", (F.col("h2h_rate") - 0.5).alias("h2h_advantage"), "form_last5_diff",
-                   "form_last10_diff", "momentum_diff", "venue_win_rate_diff")
-    p_ab = positive_probability(model.transform(fwd)).select("prediction_id", F.col("prob").alias("p_ab"))
-    p_ba = positive_probability(model.transform(rev)).select("prediction_id", F.col("prob").alias("p_ba"))
+    return asymmetries(model, fixture_features(t), fixture_features(t, swapped=True))
+
+
+def asymmetries(model: PipelineModel, given: DataFrame, swapped: DataFrame) -> DataFrame:
+    p_ab = positive_probability(model.transform(given)).select("prediction_id", F.col("prob").alias("p_ab"))
+    p_ba = positive_probability(model.transform(swapped)).select("prediction_id", F.col("prob").alias("p_ba"))
     return p_ab.join(p_ba, "prediction_id").withColumn("asymmetry", F.abs(F.col("p_ab") + F.col("p_ba") - 1.0))
 
 

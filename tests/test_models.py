@@ -99,3 +99,17 @@ def test_independent_fits_run_side_by_side_in_order(spark):
         return spark.range(number).count()
 
     assert side_by_side(spark, [partial(task, n) for n in (3, 1, 2)]) == [3, 1, 2]
+
+
+@pytest.mark.parametrize("job, builds", [("score_fixtures", 1)])
+def test_fixture_features_do_not_wait_for_the_training(spark, tmp_path, monkeypatch, job, builds):
+    together = threading.Barrier(1 + builds)
+
+    def features(t, swapped=False):
+        together.wait(timeout=30)  # passes only while the training runs
+        return spark.range(1)
+
+    monkeypatch.setattr(models, "fixture_features", features)
+    monkeypatch.setattr(models, "trained_champion", lambda *_: together.wait(timeout=30) and None or {"model": None, "version": "v"})
+    monkeypatch.setattr(models, "score_with", lambda model, t, log, version, fixtures: fixtures)
+    assert getattr(models, job)(spark, str(tmp_path)).count() == 1
