@@ -429,4 +429,8 @@ def asymmetries(model: PipelineModel, given: DataFrame, swapped: DataFrame) -> D
 
 def symmetry_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per logged fixture: the champion's probability both ways round and |p(a,b) + p(b,a) - 1|."""
-    return symmetry_check(trained_champion(spark, folder)["model"], Tables(spark, folder))
+    t = Tables(spark, folder)
+    res, given, swapped = side_by_side(spark, [
+        partial(trained_champion, spark, folder), lambda: materialize(fixture_features(t)),
+        lambda: materialize(fixture_features(t, swapped=True))])
+    return asymmetries(res["model"], given, swapped)

@@ -101,7 +101,7 @@ def test_independent_fits_run_side_by_side_in_order(spark):
     assert side_by_side(spark, [partial(task, n) for n in (3, 1, 2)]) == [3, 1, 2]
 
 
-@pytest.mark.parametrize("job, builds", [("score_fixtures", 1)])
+@pytest.mark.parametrize("job, builds", [("score_fixtures", 1), ("symmetry_audit", 2)])
 def test_fixture_features_do_not_wait_for_the_training(spark, tmp_path, monkeypatch, job, builds):
     together = threading.Barrier(1 + builds)
 
@@ -112,4 +112,5 @@ def test_fixture_features_do_not_wait_for_the_training(spark, tmp_path, monkeypa
     monkeypatch.setattr(models, "fixture_features", features)
     monkeypatch.setattr(models, "trained_champion", lambda *_: together.wait(timeout=30) and None or {"model": None, "version": "v"})
     monkeypatch.setattr(models, "score_with", lambda model, t, log, version, fixtures: fixtures)
+    monkeypatch.setattr(models, "asymmetries", lambda model, given, swapped: given, raising=False)
     assert getattr(models, job)(spark, str(tmp_path)).count() == 1
