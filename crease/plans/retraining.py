@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crease.operators.sequence import running_totals
 from crease.plans import drift, evaluation, features, models
-from crease.session import history_path, materialize, work_dir
+from crease.session import history_path, materialize, side_by_side, work_dir
 from crease.sources.raw import Tables
 
 TEST_SHARE = 5  # the newest fifth of the matches judges both models
@@ -38,6 +39,10 @@ def passes_gate(standing: tuple, candidate: tuple) -> bool:
             and candidate[2] <= MAX_CALIBRATION_ERROR)
 
 
+def train_on(rows: DataFrame, name: str) -> dict:
+    return models.select_and_save(models.with_folds(rows.drop("_pos")), work_dir(rows.sparkSession, name))
+
+
 def retrain(spark: SparkSession, folder: str, last_trained_at: dt.datetime, as_of: dt.datetime, drift_alert: bool,
             history: str) -> DataFrame:
     """One run of the job; an event with its conditions, metrics and decision is appended to ``history``.
@@ -59,11 +64,12 @@ def retrain(spark: SparkSession, folder: str, last_trained_at: dt.datetime, as_o
     metrics: dict[str, tuple] = {"standing": (None,) * 3, "candidate": (None,) * 3}
     promoted, saved = first, None
     if due and n:
-        candidate = models.select_and_save(models.with_folds(older.drop("_pos")), work_dir(spark, "candidate"))
+        trained = side_by_side(spark, [
+            partial(train_on, data, name) for data, name in [(older, "candidate"), (known, "standing")][:1 if first else 2]])
+        candidate = trained[0]
         metrics["candidate"] = holdout_metrics(candidate["model"], test)
         if not first:
-            standing = models.select_and_save(models.with_folds(known.drop("_pos")), work_dir(spark, "standing"))
-            metrics["standing"] = holdout_metrics(standing["model"], test)
+            metrics["standing"] = holdout_metrics(trained[1]["model"], test)
             promoted = passes_gate(metrics["standing"], metrics["candidate"])
         if promoted:
             saved = work_dir(spark, "champion")
